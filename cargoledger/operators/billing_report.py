@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cargoledger import config
 from cargoledger.functions import columns as C
-from cargoledger.operators.ranking import global_row_number
+from cargoledger.operators.ranking import row_number_within
 from cargoledger.operators.skew import split_hot_join
 
 LISTING_FIELDS = (
@@ -118,15 +118,24 @@ def supplier_summary(jobs: DataFrame, first: DataFrame) -> DataFrame:
     return billed.join(declared, "supplier_name", "left")
 
 
-def billing_kpis(jobs: DataFrame) -> DataFrame:
-    """The five report metrics, from the per-job totals of the report's jobs."""
-    r = report_jobs(jobs).agg(
+def billing_kpis(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """The five report metrics, from the per-job totals of the report's jobs (per ``scope``)."""
+    r = report_jobs(jobs).groupBy(*scope).agg(
         F.count(F.lit(1)).cast(M4).alias("m1"),
         C.sum0("container_count").cast(M4).alias("m2"),
         C.sum0("aud").cast(M4).alias("m3"),
         C.sum0("usd").cast(M4).alias("m4"),
         C.sum0("local_total").cast(M4).alias("m5"),
     )
+    if not scope:
+        # An empty report still has its five metrics, all zero.
+        r = report_jobs(jobs).agg(
+            F.count(F.lit(1)).cast(M4).alias("m1"),
+            C.sum0("container_count").cast(M4).alias("m2"),
+            C.sum0("aud").cast(M4).alias("m3"),
+            C.sum0("usd").cast(M4).alias("m4"),
+            C.sum0("local_total").cast(M4).alias("m5"),
+        )
     names = [
         "Total Shipments",
         "Total Containers",
@@ -135,26 +144,26 @@ def billing_kpis(jobs: DataFrame) -> DataFrame:
         f"Total Billed ({config.BASE_CURRENCY})",
     ]
     stack = ", ".join(f"{i + 1}, '{n}', m{i + 1}" for i, n in enumerate(names))
-    return r.selectExpr(f"stack({len(names)}, {stack}) AS (position, metric, value)").select(
-        F.col("position").cast("int"), "metric", F.col("value").cast(M4)
+    return r.selectExpr(*scope, f"stack({len(names)}, {stack}) AS (position, metric, value)").select(
+        *scope, F.col("position").cast("int"), "metric", F.col("value").cast(M4)
     )
 
 
-def _spend(jobs: DataFrame, key: str) -> DataFrame:
+def _spend(jobs: DataFrame, key: str, scope: tuple[str, ...] = ()) -> DataFrame:
     return (
         report_jobs(jobs)
         .where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(*scope, key)
         .agg(C.sum0("local_total").cast(M4).alias("local_total"))
     )
 
 
-def spend_by_supplier(jobs: DataFrame) -> DataFrame:
-    return _spend(jobs, "supplier_name")
+def spend_by_supplier(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return _spend(jobs, "supplier_name", scope)
 
 
-def spend_by_incoterm(jobs: DataFrame) -> DataFrame:
-    return _spend(jobs, "incoterms")
+def spend_by_incoterm(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return _spend(jobs, "incoterms", scope)
 
 
 def shipments_by_incoterm(jobs: DataFrame) -> DataFrame:
@@ -207,22 +216,33 @@ def line_rollup(enriched: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def in_report(rollup: DataFrame, jobs: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Rows of a per-job rollup whose job is in the report, with chosen job fields attached."""
-    fields = ["shipment_job", *(extra or [])]
+def in_report(rollup: DataFrame, jobs: DataFrame, extra: list[str] | None = None,
+              scope: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a per-job rollup whose job is in the report, with chosen job fields attached.
+
+    With a ``scope`` (such as a saved view), ``jobs`` holds one row per (scope, job)
+    and a rollup row is repeated for every scope that keeps its job.
+    """
+    fields = ["shipment_job", *scope, *(extra or [])]
     return rollup.join(report_jobs(jobs).select(*fields), "shipment_job", "inner")
 
 
-def top_charge_types(desc_rollup: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
-    """The k descriptions with the largest local total over the report's jobs."""
+def top_charge_types(desc_rollup: DataFrame, jobs: DataFrame, k: int = 10,
+                     scope: tuple[str, ...] = ()) -> DataFrame:
+    """The k descriptions with the largest local total over the report's jobs (per ``scope``)."""
     per = (
-        in_report(desc_rollup.where(F.col("description").isNotNull()), jobs)
-        .groupBy("description")
+        in_report(desc_rollup.where(F.col("description").isNotNull()), jobs, scope=scope)
+        .groupBy(*scope, "description")
         .agg(C.sum0("local_total").cast(M4).alias("local_total"))
     )
     order = [F.col("local_total").desc(), F.col("description").asc()]
-    top = per.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "description", "local_total")
+    if not scope:
+        top = per.orderBy(*order).limit(k)
+        return top.select(
+            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "description", "local_total"
+        )
+    ranked = row_number_within(per, list(scope), order, "rank")
+    return ranked.where(F.col("rank") <= k).select(*scope, F.col("rank").cast("int"), "description", "local_total")
 
 
 def top_charge_types_by_currency(desc_rollup: DataFrame, jobs: DataFrame, k: int = 10) -> DataFrame:
@@ -231,6 +251,7 @@ def top_charge_types_by_currency(desc_rollup: DataFrame, jobs: DataFrame, k: int
     size = top.agg(F.count(F.lit(1))).scalar()
     ranked = top.select("description", (size - F.col("rank")).cast("int").alias("order"))
     lines = in_report(desc_rollup.where(F.col("currency").isNotNull()), jobs)
+    # The top list holds at most k rows.
     return (
         lines.join(F.broadcast(ranked), "description", "inner")
         .groupBy("description", "currency", "order")
@@ -239,10 +260,12 @@ def top_charge_types_by_currency(desc_rollup: DataFrame, jobs: DataFrame, k: int
     )
 
 
-def month_currency_totals(cur_rollup: DataFrame, jobs: DataFrame) -> DataFrame:
+def month_currency_totals(cur_rollup: DataFrame, jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Local total per (ETD month, currency) over report lines with an ETD and a currency."""
-    rows = in_report(cur_rollup.where(F.col("currency").isNotNull()), jobs, ["etd"]).where(F.col("etd").isNotNull())
-    return rows.groupBy(C.month_start("etd").alias("month_start"), "currency").agg(
+    rows = in_report(cur_rollup.where(F.col("currency").isNotNull()), jobs, ["etd"], scope).where(
+        F.col("etd").isNotNull()
+    )
+    return rows.groupBy(*scope, C.month_start("etd").alias("month_start"), "currency").agg(
         F.sum("lines").alias("lines"), C.sum0("local_total").cast(M4).alias("local_total")
     )
 
@@ -286,31 +309,35 @@ def supplier_monthly_spend(cur_rollup: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def _negated(c: str):
-    return (-F.col(c)).alias(f"_neg_{c}")
-
-
-def _section(df: DataFrame, no: int, name: str, label, measure, value, order: list[str]) -> DataFrame:
+def _section(df: DataFrame, no: int, name: str, label: str, measure, value: str, order: list,
+             scope: tuple[str, ...]) -> DataFrame:
     body = df.select(
-        F.col(label).cast("string").alias("label"),
-        measure.alias("measure"),
-        F.col(value).cast(M4).alias("value"),
-        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+        "*",
+        F.col(label).cast("string").alias("_label"),
+        measure.alias("_measure"),
+        F.col(value).cast(M4).alias("_value"),
     )
-    ranked = global_row_number(body, [f"_o{i}" for i in range(len(order))], "position")
+    ranked = row_number_within(body, list(scope), order, "_position")
     return ranked.select(
+        *scope,
         F.lit(no).cast("int").alias("section_no"),
         F.lit(name).alias("section"),
-        F.col("position").cast("int"),
-        "label",
-        "measure",
-        "value",
+        F.col("_position").cast("int").alias("position"),
+        F.col("_label").alias("label"),
+        F.col("_measure").alias("measure"),
+        F.col("_value").alias("value"),
     )
 
 
-def analysis_sections(jobs: DataFrame, cur_rollup: DataFrame, desc_rollup: DataFrame) -> DataFrame:
-    """The five analysis sections stacked as (section_no, section, position, label, measure, value)."""
-    kpis = billing_kpis(jobs).select(
+def analysis_sections(jobs: DataFrame, cur_rollup: DataFrame, desc_rollup: DataFrame,
+                      scope: tuple[str, ...] = ()) -> DataFrame:
+    """The five analysis sections stacked as (section_no, section, position, label, measure, value).
+
+    With a ``scope`` (such as ``view_id``) every section is computed per scope value
+    in the same pass, for the jobs each scope keeps.
+    """
+    kpis = billing_kpis(jobs, scope).select(
+        *scope,
         F.lit(1).cast("int").alias("section_no"),
         F.lit("kpis").alias("section"),
         "position",
@@ -318,26 +345,33 @@ def analysis_sections(jobs: DataFrame, cur_rollup: DataFrame, desc_rollup: DataF
         F.lit("Value").alias("measure"),
         "value",
     )
-    sup = spend_by_supplier(jobs).select("*", _negated("local_total"))
-    supplier = _section(sup, 2, "supplier", "supplier_name", F.lit(LOCAL_TOTAL_LABEL), "local_total",
-                        ["_neg_local_total", "supplier_name"])
-    totals = month_currency_totals(cur_rollup, jobs)
-    # Every month against every currency the report lines hold.  The currency codes
-    # are read once, like pivot values, and each month row is expanded over them.
-    currencies = sorted(r[0] for r in totals.select("currency").distinct().collect())
-    months = totals.select("month_start").distinct()
-    grid = months.select(
-        "month_start", F.explode(F.array(*[F.lit(c) for c in currencies] or [F.lit(None).cast("string")])).alias("currency")
-    ).where(F.col("currency").isNotNull())
-    grid = grid.join(totals.select("month_start", "currency", "local_total"), ["month_start", "currency"], "left")
-    grid = grid.select(
+    by_value = [F.col("local_total").desc()]
+    supplier = _section(spend_by_supplier(jobs, scope), 2, "supplier", "supplier_name", F.lit(LOCAL_TOTAL_LABEL),
+                        "local_total", [*by_value, F.col("supplier_name")], scope)
+    totals = month_currency_totals(cur_rollup, jobs, scope)
+    # Every month against every currency the scope's report lines hold.  The set of
+    # currency codes per scope is small, so it is gathered per scope and each month
+    # row is expanded over it.
+    currencies = totals.groupBy(*scope).agg(F.collect_set("currency").alias("_currencies"))
+    months = totals.select(*scope, "month_start").distinct()
+    if scope:
+        months = months.join(currencies, list(scope), "inner")
+    else:
+        months = months.withColumn("_currencies", currencies.select("_currencies").scalar())
+    grid = months.select(*scope, "month_start", F.explode("_currencies").alias("currency"))
+    grid = grid.join(
+        totals.select(*scope, "month_start", "currency", "local_total"), [*scope, "month_start", "currency"], "left"
+    ).select(
+        *scope,
         F.date_format("month_start", "MMM yyyy").alias("month"),
         "currency",
         F.coalesce("local_total", F.lit(0)).cast(M4).alias("local_total"),
         "month_start",
     )
-    monthly = _section(grid, 3, "monthly", "month", F.col("currency"), "local_total", ["month_start", "currency"])
-    top = top_charge_types(desc_rollup, jobs).select(
+    monthly = _section(grid, 3, "monthly", "month", F.col("currency"), "local_total",
+                       [F.col("month_start"), F.col("currency")], scope)
+    top = top_charge_types(desc_rollup, jobs, 10, scope).select(
+        *scope,
         F.lit(4).cast("int").alias("section_no"),
         F.lit("top10").alias("section"),
         F.col("rank").alias("position"),
@@ -345,9 +379,8 @@ def analysis_sections(jobs: DataFrame, cur_rollup: DataFrame, desc_rollup: DataF
         F.lit(LOCAL_TOTAL_LABEL).alias("measure"),
         F.col("local_total").cast(M4).alias("value"),
     )
-    inc = spend_by_incoterm(jobs).select("*", _negated("local_total"))
-    incoterm = _section(inc, 5, "incoterm", "incoterms", F.lit(LOCAL_TOTAL_LABEL), "local_total",
-                        ["_neg_local_total", "incoterms"])
+    incoterm = _section(spend_by_incoterm(jobs, scope), 5, "incoterm", "incoterms", F.lit(LOCAL_TOTAL_LABEL),
+                        "local_total", [*by_value, F.col("incoterms")], scope)
     return kpis.unionByName(supplier).unionByName(monthly).unionByName(top).unionByName(incoterm)
 
 

@@ -21,12 +21,11 @@ from cargoledger.sources import tables
 
 @dataclass
 class ReportInputs:
+    """Charge lines, the first listing row per job, and the lines enriched with it."""
+
     lines: DataFrame
     first: DataFrame
-
-    @cached_property
-    def enriched(self) -> DataFrame:
-        return B.enrich_billing(self.lines, self.first)
+    enriched: DataFrame
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -43,7 +42,8 @@ class ReportInputs:
 
 def report_inputs_from(lines: DataFrame, listing_rows: DataFrame) -> ReportInputs:
     """Inputs from charge lines and clean (typed) listing rows."""
-    return ReportInputs(lines, L.keep_first(listing_rows, "shipment_job"))
+    first = L.keep_first(listing_rows, "shipment_job")
+    return ReportInputs(lines, first, B.enrich_billing(lines, first))
 
 
 def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
