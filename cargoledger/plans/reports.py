@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargoledger import config
 from cargoledger.operators import allocation as A
 from cargoledger.operators import billing_report as B
 from cargoledger.operators import container_report as R
@@ -24,6 +25,7 @@ from cargoledger.sources import exports as X
 from cargoledger.sources import sheets as S
 from cargoledger.sources import sinks
 from cargoledger.sources import tables
+from cargoledger.sources import workbook as W
 
 BILLING_TABLES = ("Billing Detail", "Shipment Summary", "Billing Summary", "Supplier Summary", "Analysis")
 
@@ -219,6 +221,38 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(latest["path"])
 
 
+def workbook_burst(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   max_rows: int = config.SHEET_MAX_DATA_ROWS) -> DataFrame:
+    """Write the charge detail as one workbook per consignor; refuse groups over the sheet limit.
+
+    Group sizes are counted first (a map-side combined aggregate).  Groups over the
+    limit are never gathered: their rows are dropped from the write by a broadcast
+    anti join against the list of too-large groups, which has at most
+    ``rows / max_rows`` entries.  Returns (consignor, rows, status) per group.
+    """
+    out = _out(spark, out_dir, "workbooks")
+    lines = tables.charge_lines(spark, data_dir)
+    shipments = L.container_shipments(tables.container_listing(spark, data_dir))
+    detail = materialize(A.allocate_charges(lines, shipments), f"{out}/_work/detail")
+    counts = materialize(detail.groupBy("consignor").agg(F.count(F.lit(1)).alias("rows")), f"{out}/_work/counts")
+    too_large = counts.where(F.col("rows") > max_rows).select("consignor")
+    null_too_large = too_large.where(F.col("consignor").isNull()).agg(F.count(F.lit(1)) > 0).scalar()
+    writable = detail.join(F.broadcast(too_large.where(F.col("consignor").isNotNull())), "consignor", "left_anti")
+    writable = writable.where(~(F.col("consignor").isNull() & null_too_large))
+    columns = list(A.DETAIL_COLUMNS)
+    headers = [sinks.REPORT_HEADERS["charge_detail"].get(c, c) for c in columns]
+    written = materialize(
+        W.write_workbooks(writable, "consignor", out, columns, headers, ["job", "container", "charge_code"]),
+        f"{out}/_work/written",
+    )
+    status = F.when(F.col("rows") > max_rows, F.lit("too_large")).when(F.col("_path").isNotNull(), F.lit("written"))
+    return counts.join(
+        written.select(F.col("key").alias("_key"), F.col("path").alias("_path")),
+        counts["consignor"].eqNullSafe(F.col("_key")),
+        "left",
+    ).select("consignor", "rows", status.alias("status"))
+
+
 # ------------------------------------------------------------------ end-to-end jobs
 
 
