@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoledger.operators import allocation as A
+from cargoledger.operators import classify as CL
+from cargoledger.operators import graph as G
 from cargoledger.operators import container_report as R
 from cargoledger.operators import listing as L
 from cargoledger.sources import tables
@@ -146,3 +148,14 @@ def approx_distinct_containers_by_lane(spark: SparkSession, data_dir: str) -> Da
 
 def container_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.container_cost_quantiles(container_summary(spark, data_dir))
+
+
+def shared_container_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.shared_container_groups(container_table(spark, data_dir))
+
+
+def charge_code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted codes for uncoded lines, learned from every coded line."""
+    lines = tables.charge_lines(spark, data_dir)
+    model = CL.train_code_model(lines)
+    return CL.predict_codes(model, lines)
