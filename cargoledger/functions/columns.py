@@ -135,6 +135,31 @@ def split_share(amount, position, parts) -> Column:
     return cents_to_money(share_cents(cents(amount), position, parts))
 
 
+def share_bounds(amount, parts) -> Column:
+    """Per line, the two possible shares of ``amount`` over ``parts`` and where they switch.
+
+    Returns struct(low, high, extra): shares at positions 1..extra are ``high``,
+    the rest ``low``.  Computing this once per line leaves only a comparison for
+    each (line, container) row.
+    """
+    c = cents(amount)
+    n = _col(parts).cast("bigint")
+    mag = F.abs(c)
+    base = F.floor(mag.cast("decimal(38,0)") / n.cast("decimal(20,0)")).cast("bigint")
+    sign = F.when(c < 0, F.lit(-1)).otherwise(F.lit(1))
+    return F.struct(
+        cents_to_money(sign * base).alias("low"),
+        cents_to_money(sign * (base + 1)).alias("high"),
+        F.pmod(mag, n).alias("extra"),
+    )
+
+
+def pick_share(bounds, position) -> Column:
+    """The share at 1-based ``position`` from :func:`share_bounds`."""
+    b = _col(bounds)
+    return F.when(_col(position) <= b["extra"], b["high"]).otherwise(b["low"])
+
+
 def split_shares(amount, parts) -> Column:
     """All ``parts`` shares of ``amount`` as an array, first share first."""
     c = cents(amount)

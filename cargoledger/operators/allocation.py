@@ -105,12 +105,26 @@ def container_table(shipments: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    A small file with few row groups scans as one or two tasks, and everything
+    downstream of a broadcast join inherits that.  Large inputs already scan as
+    many partitions and are left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def match_lines(lines: DataFrame, shipments: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every charge line, with its job's container array when its trimmed job is listed.
 
     Unmatched lines keep NULL in ``_job``.  This is the single join both the
     allocation and the unmatched side are cut from.
     """
+    lines = spread(lines)
     right = shipment_containers(shipments)
     right = right.select(
         F.col("job").alias("_job"),
@@ -122,15 +136,20 @@ def match_lines(lines: DataFrame, shipments: DataFrame, buckets: int | None = No
 
 
 def allocate_matched(matched: DataFrame) -> DataFrame:
-    """Explode matched lines over their containers and split each measure to the cent."""
-    m = matched.where(F.col("_job").isNotNull())
+    """Explode matched lines over their containers and split each measure to the cent.
+
+    The cent arithmetic runs once per line (the two possible shares and the
+    position where they switch); each exploded row only compares its position.
+    """
+    m = matched.where(F.col("_job").isNotNull()).select(
+        "*",
+        *[C.share_bounds(_line_col(matched, src, "decimal(18,4)"), F.col("_n")).alias(f"_b_{src}")
+          for src in _ALLOCATED],
+    )
     exploded = m.select("*", F.posexplode("_containers").alias("_pos", "_c")).withColumn(
         "_p", (F.col("_pos") + 1).cast("int")
     )
-    shares = [
-        C.split_share(_line_col(matched, src, "decimal(18,4)"), F.col("_p"), F.col("_n")).alias(dst)
-        for src, dst in _ALLOCATED.items()
-    ]
+    shares = [C.pick_share(f"_b_{src}", F.col("_p")).alias(dst) for src, dst in _ALLOCATED.items()]
     return exploded.select(
         "source_file",
         "source_row",

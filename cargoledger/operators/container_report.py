@@ -19,17 +19,30 @@ EX_TAX = "allocated_local_amount"
 INC_TAX = "allocated_local_total"
 
 
+def per_job_container(detail: DataFrame, keys: list) -> DataFrame:
+    """Detail rows combined per (keys, job, container): rows and both money totals.
+
+    Every summary with exact distinct job and container counts starts here.  The
+    combine runs map-side, so a hot job is reduced to one row per container and
+    key before anything is shuffled, and the distinct counts that follow work on
+    this much smaller table instead of expanding every detail row.
+    """
+    return detail.groupBy(*keys, "job", "container").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(EX_TAX).alias("_ex"),
+        F.sum(INC_TAX).alias("_inc"),
+    )
+
+
 def _spend_by(detail: DataFrame, keys: list) -> DataFrame:
     """shipments, containers, total_ex_tax, avg_per_container per ``keys`` (NULL keys dropped)."""
-    names = [k if isinstance(k, str) else None for k in keys]
     rows = detail
-    for k in names:
-        if k is not None:
-            rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys).agg(
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    return per_job_container(rows, keys).groupBy(*keys).agg(
         F.count_distinct("job").alias("shipments"),
         F.count_distinct("container").alias("containers"),
-        C.sum0(EX_TAX).cast("decimal(38,2)").alias("total_ex_tax"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
     ).withColumn("avg_per_container", C.per_container("total_ex_tax", "containers"))
 
 
@@ -75,11 +88,11 @@ def job_cost_summary(detail: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def charge_code_summary(detail: DataFrame) -> DataFrame:
     """Spend per charge code with its share of all spend (the share is taken on the small aggregate)."""
-    per = detail.groupBy("charge_code").agg(
+    per = per_job_container(detail, ["charge_code"]).groupBy("charge_code").agg(
         F.count_distinct("job").alias("shipments"),
         F.count_distinct("container").alias("containers"),
-        F.count(F.lit(1)).alias("charge_lines"),
-        C.sum0(EX_TAX).cast("decimal(38,2)").alias("total_ex_tax"),
+        F.sum("_rows").alias("charge_lines"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
     )
     grand = per.agg(F.sum("total_ex_tax")).scalar()
     share = F.bround(F.try_divide(F.col("total_ex_tax").cast("decimal(38,10)") * 100, grand), 2)
@@ -122,13 +135,13 @@ def lane_monthly_cost(detail: DataFrame) -> DataFrame:
 
 def container_kpis(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame) -> DataFrame:
     """The nine headline figures as (position, metric, value)."""
-    d = detail.agg(
+    d = per_job_container(detail, ["charge_code"]).agg(
         F.count_distinct("job").alias("jobs"),
         F.count_distinct("container").alias("containers"),
-        F.count(F.lit(1)).alias("rows"),
+        C.sum0("_rows").alias("rows"),
         F.count_distinct("charge_code").alias("codes"),
-        C.sum0(EX_TAX).alias("ex_tax"),
-        C.sum0(INC_TAX).alias("inc_tax"),
+        C.sum0("_ex").alias("ex_tax"),
+        C.sum0("_inc").alias("inc_tax"),
     )
     listed = shipments.agg(F.count(F.lit(1))).scalar()
     missing = unmatched.agg(C.sum0("local_amount")).scalar()

@@ -213,14 +213,3 @@ def unparsed_listing_dates(shipment_listing: DataFrame, container_listing: DataF
     return counts(ship, "shipment_listing", ("etd", "eta", "atd", "ata")).unionByName(
         counts(cont, "container_listing", ("etd", "eta", "ata"))
     )
-
-
-def merge_shipment_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of clean listing rows into a stored one-row-per-job table.
-
-    The earlier (source_file, source_row) wins, so a late file can replace a row and
-    replaying a batch changes nothing.  The result is keep_first over everything
-    merged so far.
-    """
-    merged = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-    return keep_first(merged, "shipment_job")

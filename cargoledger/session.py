@@ -19,12 +19,17 @@ ENGINE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cargoledger",
-                  extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests; on a cluster use the cluster's session."""
+                  extra: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """A session for local runs and tests; on a cluster use the cluster's session.
+
+    In local mode every task runs inside the driver JVM, so its heap is the only
+    memory setting that matters.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in {**ENGINE_CONF, **(extra or {})}.items():
