@@ -9,6 +9,7 @@ lineage and lets a rerun after a lost executor restart from stored data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,12 +145,12 @@ def saved_view_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ------------------------------------------------------------------ container side
 
 
-def container_bundle_tables(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame) -> list[sinks.BundleTable]:
-    """The ten container-breakdown tables over one stored charge detail."""
-    sorted_detail = detail.orderBy("job", "container", "charge_code")
+def container_bundle_tables(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame,
+                            include_detail: bool = True) -> list[sinks.BundleTable]:
+    """The container-breakdown tables over one stored charge detail."""
     frames = [
         ("KPIs", R.container_kpis(detail, shipments, unmatched), "kpis"),
-        ("Charge Detail", sorted_detail, "charge_detail"),
+        ("Charge Detail", detail.orderBy("job", "container", "charge_code"), "charge_detail"),
         ("Container Matrix", R.container_matrix(detail), "container_matrix"),
         ("Container Summary", R.container_summary(detail, shipments), "container_summary"),
         ("Shipment Summary", R.job_cost_summary(detail, shipments), "job_cost_summary"),
@@ -159,23 +160,50 @@ def container_bundle_tables(detail: DataFrame, shipments: DataFrame, unmatched:
         ("Monthly Summary", R.monthly_summary(detail), "spend_summary"),
         ("Unmatched Charges", unmatched, "charge_lines"),
     ]
-    return [sinks.BundleTable(i + 1, name, df, kind) for i, (name, df, kind) in enumerate(frames)]
+    return [
+        sinks.BundleTable(i + 1, name, df, kind)
+        for i, (name, df, kind) in enumerate(frames)
+        if include_detail or name != "Charge Detail"
+    ]
+
 
+def write_container_bundle(lines: DataFrame, shipments: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the container report; returns (manifest, stored detail, stored unmatched lines).
 
-def stored_breakdown(lines: DataFrame, shipments: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Join once, store the matched lines, then store the detail; returns (detail, unmatched)."""
-    matched = materialize(A.match_lines(lines, shipments), f"{work_dir}/matched")
-    detail = materialize(A.allocate_matched(matched), f"{work_dir}/detail")
-    return detail, A.unmatched_from(matched, lines.columns)
+    Lines are joined to the listing once; the joined lines are kept (memory, then
+    disk) while the sorted charge detail and the unmatched lines are written.
+    Every other table is computed from the stored detail, read back, so the
+    allocation runs exactly once.
+    """
+    spark = lines.sparkSession
+    matched = A.match_lines(lines, shipments).persist(StorageLevel.MEMORY_AND_DISK)
+    written = []
+    detail = A.allocate_matched(matched)
+    detail_path = sinks.table_path(out, 2, "Charge Detail")
+    unmatched_path = sinks.table_path(out, 10, "Unmatched Charges")
+    if not detail.isEmpty():
+        rows = sinks.write_table(sinks.with_headers(detail.orderBy("job", "container", "charge_code"),
+                                                    "charge_detail"), detail_path)
+        written.append((2, "Charge Detail", rows))
+        detail = sinks.from_headers(spark.read.parquet(detail_path), "charge_detail").select(*A.DETAIL_COLUMNS)
+    unmatched = A.unmatched_from(matched, lines.columns)
+    if not unmatched.isEmpty():
+        rows = sinks.write_table(sinks.with_headers(unmatched, "charge_lines"), unmatched_path)
+        written.append((10, "Unmatched Charges", rows))
+        unmatched = sinks.from_headers(spark.read.parquet(unmatched_path), "charge_lines").select(*lines.columns)
+    matched.unpersist()
+    tables = [t for t in container_bundle_tables(detail, shipments, unmatched, include_detail=False)
+              if t.position != 10]
+    manifest = sinks.write_bundle(spark, tables, out, skip_empty=True, written=written)
+    return manifest, detail, unmatched
 
 
 def container_report_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the container-breakdown report (empty tables skipped) and return its manifest."""
     out = _out(spark, out_dir, "container-report")
     lines = tables.charge_lines(spark, data_dir)
-    shipments = L.container_shipments(tables.container_listing(spark, data_dir))
-    detail, unmatched = stored_breakdown(lines, shipments, f"{out}/_work")
-    return sinks.write_bundle(spark, container_bundle_tables(detail, shipments, unmatched), out, skip_empty=True)
+    shipments = materialize(L.container_shipments(tables.container_listing(spark, data_dir)), f"{out}/_work/shipments")
+    return write_container_bundle(lines, shipments, out)[0]
 
 
 def charge_detail_table_write(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -296,8 +324,7 @@ def container_breakdown_job(spark: SparkSession, data_dir: str, out_dir: str | N
     lines = materialize(X.typed_lines(decoded), f"{out}/_work/lines")
     shipments = materialize(S.normalize_container_shipments(tables.listing_sheets(spark, data_dir)),
                             f"{out}/_work/shipments")
-    detail, unmatched = stored_breakdown(lines, shipments, f"{out}/_work")
-    sinks.write_bundle(spark, container_bundle_tables(detail, shipments, unmatched), out, skip_empty=True)
+    _, detail, unmatched = write_container_bundle(lines, shipments, out)
     A.unmatched_jobs(unmatched).write.mode("overwrite").parquet(f"{out}/_unmatched_jobs")
     A.jobs_without_containers(lines, shipments).write.mode("overwrite").parquet(f"{out}/_jobs_without_containers")
     result = A.reconcile(detail, unmatched, lines)

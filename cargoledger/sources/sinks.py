@@ -172,6 +172,12 @@ def with_headers(df: DataFrame, kind: str) -> DataFrame:
     return df.withColumnsRenamed({c: mapping[c] for c in df.columns if c in mapping})
 
 
+def from_headers(df: DataFrame, kind: str) -> DataFrame:
+    """Inverse of :func:`with_headers`: a written table back under its column names."""
+    mapping = {v: k for k, v in REPORT_HEADERS[kind].items()}
+    return df.withColumnsRenamed({c: mapping[c] for c in df.columns if c in mapping})
+
+
 @dataclass
 class BundleTable:
     position: int
@@ -208,14 +214,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 def write_bundle(spark: SparkSession, tables: list[BundleTable], out_dir: str, fmt: str = "parquet",
-                 skip_empty: bool = False) -> DataFrame:
-    """Write the tables in position order and return (and store) the manifest."""
-    entries = []
+                 skip_empty: bool = False, written: list[tuple[int, str, int]] | None = None) -> DataFrame:
+    """Write the tables in position order and return (and store) the manifest.
+
+    With ``skip_empty`` each table is cached while it is tested for rows and then
+    written, so it is computed once.  ``written`` lists tables the caller already
+    wrote, as (position, name, rows), to include in the manifest.
+    """
+    entries = list(written or [])
     for t in sorted(tables, key=lambda t: t.position):
-        if skip_empty and t.frame.isEmpty():
-            continue
-        rows = write_table(with_headers(t.frame, t.kind), table_path(out_dir, t.position, t.name), fmt)
+        frame = t.frame
+        if skip_empty:
+            frame = frame.persist()
+            if frame.isEmpty():
+                frame.unpersist()
+                continue
+        rows = write_table(with_headers(frame, t.kind), table_path(out_dir, t.position, t.name), fmt)
+        if skip_empty:
+            frame.unpersist()
         entries.append((t.position, t.name, rows))
+    entries.sort()
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_manifest")
