@@ -105,26 +105,12 @@ def container_table(shipments: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the cluster has cores.
-
-    A small file with few row groups scans as one or two tasks, and everything
-    downstream of a broadcast join inherits that.  Large inputs already scan as
-    many partitions and are left alone, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def match_lines(lines: DataFrame, shipments: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every charge line, with its job's container array when its trimmed job is listed.
 
     Unmatched lines keep NULL in ``_job``.  This is the single join both the
     allocation and the unmatched side are cut from.
     """
-    lines = spread(lines)
     right = shipment_containers(shipments)
     right = right.select(
         F.col("job").alias("_job"),
@@ -132,7 +118,7 @@ def match_lines(lines: DataFrame, shipments: DataFrame, buckets: int | None = No
         F.col("containers_on_job").alias("_n"),
         *[F.col(c).alias(f"_ctx_{c}") for c in config.CONTEXT_COLUMNS],
     )
-    return split_hot_join(lines, C.strip("job"), right, "_job", how="left", buckets=buckets)
+    return split_hot_join(lines, C.strip("job"), right, "_job", how="left", buckets=buckets, spread_left=True)
 
 
 def allocate_matched(matched: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ def charge_code_summary(detail: DataFrame) -> DataFrame:
         F.sum("_rows").alias("charge_lines"),
         C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
     )
-    grand = per.agg(F.sum("total_ex_tax")).scalar()
+    # One row per code: the grand total is a window over this small table, in the
+    # same pass, rather than a second evaluation of the whole detail.
+    grand = F.sum("total_ex_tax").over(Window.partitionBy())
     share = F.bround(F.try_divide(F.col("total_ex_tax").cast("decimal(38,10)") * 100, grand), 2)
     return per.select(
         "charge_code",

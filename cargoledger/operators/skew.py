@@ -30,6 +30,19 @@ def default_buckets(spark: SparkSession) -> int:
     return max(2, n)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    A small file with few row groups scans as one or two tasks, and everything
+    downstream of a broadcast join inherits that.  Large inputs already scan as
+    many partitions and are left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def hot_keys(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     """Keys with more than ``1/buckets`` of the rows, and how many pieces to cut each into.
 
@@ -37,10 +50,13 @@ def hot_keys(keys: DataFrame, key: str, buckets: int) -> DataFrame:
     rows come back, whatever the data size.
     """
     counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") * F.lit(buckets) > total).select(
-        key,
-        F.least(F.lit(buckets), F.ceil(F.col("_rows") * F.lit(buckets) / total)).cast("int").alias(_PARTS),
+    # The total is a one-row aggregate of the counts, broadcast to them once.
+    total = counts.agg(F.sum("_rows").alias("_total")).withColumn("_one", F.lit(1))
+    share = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
+        key, (F.col("_rows") * F.lit(buckets) / F.col("_total")).alias("_share")
+    )
+    return share.where(F.col("_share") > 1).select(
+        key, F.least(F.lit(buckets), F.ceil("_share")).cast("int").alias(_PARTS)
     )
 
 
@@ -52,6 +68,7 @@ def split_hot_join(
     how: str = "left",
     buckets: int | None = None,
     salt_columns: list[str] | None = None,
+    spread_left: bool = False,
 ) -> DataFrame:
     """``left`` joined to ``right`` (unique on ``right_key``) on ``left_key == right_key``.
 
@@ -59,7 +76,9 @@ def split_hot_join(
     so identical lines land together and the result is deterministic under retries.
     Left rows with a NULL key never match; they are spread the same way instead of
     piling onto the single partition that NULL hashes to.  The result has the left
-    columns and the right columns, as an ordinary join would.
+    columns and the right columns, as an ordinary join would.  ``spread_left``
+    spreads a left side read as fewer partitions than the cluster has cores (the
+    key counts still read it as it is).
     """
     if how not in ("left", "inner"):
         raise ValueError("split_hot_join supports 'left' and 'inner' joins")
@@ -72,6 +91,8 @@ def split_hot_join(
 
     keyed = left.withColumn(_KEY, left_key)
     hot = hot_keys(keyed.select(_KEY).where(F.col(_KEY).isNotNull()), _KEY, buckets)
+    if spread_left:
+        keyed = spread(keyed)
 
     row_hash = F.xxhash64(*[F.col(c) for c in salt_columns])
     salted_left = (
