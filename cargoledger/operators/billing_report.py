@@ -175,14 +175,15 @@ def shipments_by_incoterm(jobs: DataFrame) -> DataFrame:
     )
 
 
-def monthly_by_incoterm(jobs: DataFrame) -> DataFrame:
+def monthly_by_incoterm(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Local total per ETD month and Incoterm; only groups totalling more than zero."""
     dated = report_jobs(jobs).where(F.col("etd").isNotNull() & F.col("incoterms").isNotNull())
     return (
-        dated.groupBy(C.month_start("etd").alias("month_start"), "incoterms")
+        dated.groupBy(*scope, C.month_start("etd").alias("month_start"), "incoterms")
         .agg(C.sum0("local_total").cast(M4).alias("local_total"))
         .where(F.col("local_total") > 0)
-        .select("month_start", F.date_format("month_start", "MMM yyyy").alias("month"), "incoterms", "local_total")
+        .select(*scope, "month_start", F.date_format("month_start", "MMM yyyy").alias("month"), "incoterms",
+                "local_total")
     )
 
 

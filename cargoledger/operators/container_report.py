@@ -251,3 +251,44 @@ def container_cost_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataF
         F.percentile_approx(F.col("total_ex_tax").cast("double"), 0.5, accuracy).alias("p50"),
         F.percentile_approx(F.col("total_ex_tax").cast("double"), 0.9, accuracy).alias("p90"),
     )
+
+
+def container_size_cost(detail: DataFrame) -> DataFrame:
+    """Ex-tax cost per container size on each lane, for comparing rates by equipment type.
+
+    Placeholder rows (jobs without containers) and rows without a size or lane are
+    left out; containers are counted by number, once per lane and size.
+    """
+    rows = detail.where(
+        (F.col("container") != config.NO_CONTAINER)
+        & (F.col("container_size") != "")
+        & F.col("origin").isNotNull()
+        & F.col("destination").isNotNull()
+    )
+    return _spend_by(rows, ["origin", "destination", "container_size"])
+
+
+def late_invoices(matched: DataFrame, late_days: int = 30) -> DataFrame:
+    """Charge lines dated long after their shipment's ETD, per consignor and ETD month.
+
+    Works on matched charge lines (one row per line, before the container split):
+    ``late_lines`` counts lines whose charge date is more than ``late_days`` after
+    the ETD, ``late_local_amount`` sums their local amounts and ``max_days_late``
+    is the longest gap.  Lines without a charge date or an ETD are left out.
+    """
+    dated = matched.where(
+        F.col("_job").isNotNull() & F.col("tax_date").isNotNull() & F.col("_ctx_etd").isNotNull()
+        & F.col("_ctx_consignor").isNotNull()
+    ).select(
+        F.col("_ctx_consignor").alias("consignor"),
+        C.month_start("_ctx_etd").alias("month_start"),
+        F.datediff(F.col("tax_date").cast("date"), F.col("_ctx_etd").cast("date")).alias("_days"),
+        "local_amount",
+    )
+    late = F.col("_days") > late_days
+    return dated.groupBy("consignor", "month_start").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_lines"),
+        C.sum0(F.when(late, F.col("local_amount"))).cast("decimal(38,4)").alias("late_local_amount"),
+        F.max("_days").cast("int").alias("max_days_late"),
+    ).where(F.col("late_lines") > 0)

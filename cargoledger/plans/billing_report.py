@@ -175,3 +175,10 @@ def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     r = report_inputs(spark, data_dir)
     views = tables.report_views(spark, data_dir)
     return FL.report_totals(views, FL.cross_filter(views, r.jobs), r.jobs)
+
+
+def view_monthly_by_incoterm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive local totals per ETD month and Incoterm for each saved view's kept jobs."""
+    r = report_inputs(spark, data_dir)
+    kept = FL.cross_filter(tables.report_views(spark, data_dir), r.jobs)
+    return B.monthly_by_incoterm(kept.join(r.jobs, "shipment_job", "inner"), scope=("view_id",))

@@ -159,3 +159,11 @@ def charge_code_from_description(spark: SparkSession, data_dir: str) -> DataFram
     lines = tables.charge_lines(spark, data_dir)
     model = CL.train_code_model(lines)
     return CL.predict_codes(model, lines)
+
+
+def container_size_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.container_size_cost(allocate_charges(spark, data_dir))
+
+
+def late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.late_invoices(breakdown_inputs(spark, data_dir).matched)
