@@ -87,7 +87,11 @@ def split_hot_join(
         raise ValueError(f"rename columns present on both sides first: {sorted(overlap)}")
     spark = left.sparkSession
     buckets = buckets or default_buckets(spark)
-    salt_columns = salt_columns or left.columns
+    if not salt_columns:
+        # The row's position in its source identifies it; hashing only that keeps
+        # the Parquet scan pruned to the columns the query really reads.
+        positional = ["source_file", "source_row"]
+        salt_columns = positional if all(c in left.columns for c in positional) else left.columns
 
     keyed = left.withColumn(_KEY, left_key)
     hot = hot_keys(keyed.select(_KEY).where(F.col(_KEY).isNotNull()), _KEY, buckets)
