@@ -259,3 +259,21 @@ REUSED_CONTAINERS_SQL = f"WITH {SHIPMENTS_CTE}, {TABLE_CTE}\n" + """
 SELECT container, count(DISTINCT job) AS jobs, list_sort(list(DISTINCT job)) AS job_list
 FROM ct WHERE container <> '(no container listed)' GROUP BY container HAVING count(DISTINCT job) >= 2
 """
+
+SPLIT_AMOUNT_SQL = _WITH + f"""
+, line_parts AS (
+  SELECT l.source_file, l.source_row, p.job, len(p.pl) AS n,
+         CAST(round(coalesce(l.local_amount, 0) * 10000) AS HUGEINT) AS v
+  FROM charge_lines l JOIN plist p ON {_trim('l.job')} = p.job
+)
+SELECT source_file, source_row, job, CAST(n AS INTEGER) AS parts,
+       list_transform(range(1, n + 1), lambda i: CAST(CAST(
+         (CASE WHEN v < 0 THEN -1 ELSE 1 END)
+         * ((abs(v) // 100 + CASE WHEN abs(v) % 100 > 50 OR (abs(v) % 100 = 50 AND (abs(v) // 100) % 2 = 1)
+                                  THEN 1 ELSE 0 END) // n
+            + CASE WHEN i <= (abs(v) // 100 + CASE WHEN abs(v) % 100 > 50
+                                                     OR (abs(v) % 100 = 50 AND (abs(v) // 100) % 2 = 1)
+                                                   THEN 1 ELSE 0 END) % n THEN 1 ELSE 0 END)
+         AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))) AS shares
+FROM line_parts
+"""

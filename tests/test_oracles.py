@@ -8,6 +8,8 @@ from cargoledger.plans import billing_report as billing
 from cargoledger.plans import billing_report_sql as billing_sql
 from cargoledger.plans import container_breakdown as breakdown
 from cargoledger.plans import container_breakdown_sql as breakdown_sql
+from cargoledger.plans import ingest
+from cargoledger.plans import ingest_sql
 from tests.helpers import diff, duckdb_rows, spark_rows
 
 CASES = {
@@ -58,6 +60,10 @@ CASES = {
     "view_supplier_summary": (billing.view_supplier_summary, billing_sql.VIEW_SUPPLIER_SUMMARY_SQL),
     "report_totals": (billing.report_totals, billing_sql.REPORT_TOTALS_SQL),
     "repeated_charge_lines": (billing.repeated_charge_lines, billing_sql.REPEATED_CHARGE_LINES_SQL),
+    "split_amount": (breakdown.split_amount, breakdown_sql.SPLIT_AMOUNT_SQL),
+    "header_by_key": (ingest.header_by_key, ingest_sql.HEADER_BY_KEY_SQL),
+    "header_by_markers": (ingest.header_by_markers, ingest_sql.HEADER_BY_MARKERS_SQL),
+    "unparsed_listing_dates": (billing.unparsed_listing_dates, ingest_sql.UNPARSED_LISTING_DATES_SQL),
 }
 
 
