@@ -210,3 +210,15 @@ def containers_or_placeholder(container_list) -> Column:
 def normalized_code(c) -> Column:
     """Charge code trimmed and upper-cased; a missing code reads 'NAN'."""
     return F.coalesce(F.upper(strip(c)), F.lit("NAN"))
+
+
+def format_money(c) -> Column:
+    """Money as text with thousands separators and two places, for messages: 1,234.50."""
+    return F.format_number(_col(c).cast("decimal(38,2)"), 2)
+
+
+def reconcile_message(difference, balanced) -> Column:
+    """A one-line reconciliation verdict for reports and logs."""
+    return F.when(_col(balanced), F.lit("Balanced: allocated plus unmatched equals the source")).otherwise(
+        F.concat(F.lit("Out of balance by "), format_money(difference))
+    )

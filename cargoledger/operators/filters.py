@@ -132,3 +132,20 @@ def report_totals(views: DataFrame, kept: DataFrame, jobs: DataFrame) -> DataFra
         F.coalesce("usd", z).cast(M4).alias("usd"),
         F.coalesce("local_total", z).cast(M4).alias("local_total"),
     )
+
+
+def facet_filter(jobs: DataFrame, suppliers=None, loading_ports=None, destination_ports=None, incoterms=None,
+                 modes=None, months=None) -> DataFrame:
+    """The report's jobs that pass ad-hoc filter lists (an empty or missing list filters nothing).
+
+    The same rules as a saved view: exact text, a NULL field fails an applying
+    filter, months are labels such as 'Mar 2024'.
+    """
+    spark = jobs.sparkSession
+    lists = [suppliers, loading_ports, destination_ports, incoterms, modes, months]
+    view = spark.createDataFrame(
+        [(0, *[list(v) if v else None for v in lists])],
+        "view_id bigint, " + ", ".join(f"{name} array<string>" for name in VIEW_FILTERS),
+    )
+    kept = cross_filter(view, jobs).select("shipment_job")
+    return report_jobs(jobs).join(kept, "shipment_job", "left_semi")

@@ -82,10 +82,10 @@ def billing_bundle_tables(r: ReportInputs) -> list[sinks.BundleTable]:
     shipments = L.shipment_summary(r.first.join(kept, "shipment_job", "left_semi"))
     frames = [
         (detail, "billing_detail"),
-        (shipments, "shipment_summary"),
-        (B.billing_summary(r.jobs), "billing_summary"),
-        (scoped_supplier_summary(r.jobs), "supplier_summary"),
-        (B.analysis_sections(r.jobs, r.by_currency, r.by_description), "analysis"),
+        (shipments.orderBy("shipment_job"), "shipment_summary"),
+        (B.billing_summary(r.jobs).orderBy("shipment_job"), "billing_summary"),
+        (scoped_supplier_summary(r.jobs).orderBy(F.col("local_total").desc(), "supplier_name"), "supplier_summary"),
+        (B.analysis_sections(r.jobs, r.by_currency, r.by_description).orderBy("section_no", "position"), "analysis"),
     ]
     return [sinks.BundleTable(i + 1, name, df, kind) for i, (name, (df, kind)) in enumerate(zip(BILLING_TABLES, frames))]
 
@@ -148,16 +148,22 @@ def saved_view_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 def container_bundle_tables(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame,
                             include_detail: bool = True) -> list[sinks.BundleTable]:
     """The container-breakdown tables over one stored charge detail."""
+    def largest_first(df: DataFrame, *keys: str) -> DataFrame:
+        # Report order: biggest spend first, ties by key (these tables are aggregates).
+        return df.orderBy(F.col("total_ex_tax").desc(), *keys)
+
     frames = [
-        ("KPIs", R.container_kpis(detail, shipments, unmatched), "kpis"),
+        ("KPIs", R.container_kpis(detail, shipments, unmatched).orderBy("position"), "kpis"),
         ("Charge Detail", detail.orderBy("job", "container", "charge_code"), "charge_detail"),
-        ("Container Matrix", R.container_matrix(detail), "container_matrix"),
-        ("Container Summary", R.container_summary(detail, shipments), "container_summary"),
-        ("Shipment Summary", R.job_cost_summary(detail, shipments), "job_cost_summary"),
-        ("Charge Code Summary", R.charge_code_summary(detail), "charge_code_summary"),
-        ("Consignor Summary", R.consignor_summary(detail), "spend_summary"),
-        ("Lane Summary", R.lane_summary(detail), "spend_summary"),
-        ("Monthly Summary", R.monthly_summary(detail), "spend_summary"),
+        ("Container Matrix", R.container_matrix(detail).orderBy("job", "container", "container_size"),
+         "container_matrix"),
+        ("Container Summary", largest_first(R.container_summary(detail, shipments), "job", "container"),
+         "container_summary"),
+        ("Shipment Summary", largest_first(R.job_cost_summary(detail, shipments), "job"), "job_cost_summary"),
+        ("Charge Code Summary", largest_first(R.charge_code_summary(detail), "charge_code"), "charge_code_summary"),
+        ("Consignor Summary", largest_first(R.consignor_summary(detail), "consignor"), "spend_summary"),
+        ("Lane Summary", largest_first(R.lane_summary(detail), "origin", "destination"), "spend_summary"),
+        ("Monthly Summary", R.monthly_summary(detail).orderBy("month_start"), "spend_summary"),
         ("Unmatched Charges", unmatched, "charge_lines"),
     ]
     return [

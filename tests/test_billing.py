@@ -135,3 +135,9 @@ def test_facets(report):
     assert sorted(r["shipment_job"] for r in billed.collect()) == ["S1", "S2", "S3"]
     facets = sorted(map(tuple, FL.facet_values(billed).collect()))
     assert ("incoterms", "CIF") in facets and ("supplier_name", "Birch") in facets
+
+
+def test_ad_hoc_facet_filter(report):
+    kept = FL.facet_filter(report.jobs, suppliers=["Acme"], months=["Jan 2024", "Feb 2024"], modes=None)
+    assert sorted(r["shipment_job"] for r in kept.collect()) == ["S1", "S2"]
+    assert sorted(r["shipment_job"] for r in FL.facet_filter(report.jobs, incoterms=["CIF"]).collect()) == ["S2"]

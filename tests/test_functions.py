@@ -110,3 +110,12 @@ def test_month_label_and_code(spark):
                                "t timestamp_ntz, c string")
     rows = df.select(C.month_start("t"), C.month_label("t"), C.normalized_code("c")).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2024, 4, 1), "Apr 2024", "FRT"), (dt.date(2024, 1, 1), "Jan 2024", "NAN")]
+
+
+def test_money_text(spark):
+    df = spark.createDataFrame([(D("1234.5"), False), (D("0"), True)], "d decimal(18,4), ok boolean")
+    rows = df.select(C.format_money("d"), C.reconcile_message("d", "ok")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("1,234.50", "Out of balance by 1,234.50"),
+        ("0.00", "Balanced: allocated plus unmatched equals the source"),
+    ]
