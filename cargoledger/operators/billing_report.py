@@ -72,15 +72,18 @@ def billing_detail(enriched: DataFrame) -> DataFrame:
     return enriched.select(*DETAIL_COLUMNS)
 
 
-def job_rollup(enriched: DataFrame) -> DataFrame:
-    """One row per matched job: currency totals, line count, report flag and listing context.
+def job_rollup(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """One row per listed, billed job: currency totals, line count, report flag and listing context.
 
-    Context columns come from the job's single listing row, so ``any_value`` is exact.
+    Lines are aggregated per job first (map-side partial aggregation), and only
+    then joined to the listing, one row against one row; no line is ever shuffled
+    by job, so a job holding a large share of all lines costs nothing extra.  The
+    result equals aggregating the enriched lines of each matched job.
     """
     cur = F.col("currency")
-    return (
-        enriched.where(F.col("shipment_job").isNotNull())
-        .groupBy("shipment_job")
+    per_job = (
+        lines.where(F.col("job").isNotNull())
+        .groupBy("job")
         .agg(
             C.sum0(F.when(cur == config.BASE_CURRENCY, F.col("total"))).cast(M4).alias("aud"),
             C.sum0(F.when(cur == config.SECONDARY_CURRENCY, F.col("total"))).cast(M4).alias("usd"),
@@ -89,9 +92,13 @@ def job_rollup(enriched: DataFrame) -> DataFrame:
             F.bool_or(F.coalesce(cur.isin(config.BASE_CURRENCY, config.SECONDARY_CURRENCY), F.lit(False))).alias(
                 "in_report"
             ),
-            *[F.any_value(c).alias(c) for c in LISTING_FIELDS if c != "shipment_job"],
         )
     )
+    listing = first.select(*LISTING_FIELDS)
+    return per_job.join(listing, per_job["job"] == listing["shipment_job"], "inner").select(
+        "shipment_job", "aud", "usd", "local_total", "lines", "in_report",
+        *[c for c in LISTING_FIELDS if c != "shipment_job"],
+    )
 
 
 def report_jobs(jobs: DataFrame) -> DataFrame:
@@ -208,13 +215,20 @@ def month_options(jobs: DataFrame) -> DataFrame:
     )
 
 
-def line_rollup(enriched: DataFrame, keys: list[str]) -> DataFrame:
-    """Matched lines combined per (shipment_job, *keys): line count and local total."""
-    return (
-        enriched.where(F.col("shipment_job").isNotNull())
-        .groupBy("shipment_job", *keys)
+def line_rollup(lines: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
+    """Matched lines combined per (shipment_job, *keys): line count and local total.
+
+    Aggregated before the join to the listing, like :func:`job_rollup`.
+    """
+    per = (
+        lines.where(F.col("job").isNotNull())
+        .groupBy("job", *keys)
         .agg(F.count(F.lit(1)).alias("lines"), C.sum0("local_total").cast(M4).alias("local_total"))
     )
+    listed = first.select("shipment_job")
+    return per.join(listed, per["job"] == listed["shipment_job"], "inner").select(
+        "shipment_job", *keys, "lines", "local_total"
+    )
 
 
 def in_report(rollup: DataFrame, jobs: DataFrame, extra: list[str] | None = None,

@@ -29,15 +29,15 @@ class ReportInputs:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return B.job_rollup(self.enriched)
+        return B.job_rollup(self.lines, self.first)
 
     @cached_property
     def by_currency(self) -> DataFrame:
-        return B.line_rollup(self.enriched, ["currency"])
+        return B.line_rollup(self.lines, self.first, ["currency"])
 
     @cached_property
     def by_description(self) -> DataFrame:
-        return B.line_rollup(self.enriched, ["description", "currency"])
+        return B.line_rollup(self.lines, self.first, ["description", "currency"])
 
 
 def report_inputs_from(lines: DataFrame, listing_rows: DataFrame) -> ReportInputs:
