@@ -139,24 +139,29 @@ def container_kpis(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame
     """The nine headline figures as (position, metric, value)."""
     d = per_job_container(detail, ["charge_code"]).agg(
         F.count_distinct("job").alias("jobs"),
-        F.count_distinct("container").alias("containers"),
         C.sum0("_rows").alias("rows"),
-        F.count_distinct("charge_code").alias("codes"),
         C.sum0("_ex").alias("ex_tax"),
         C.sum0("_inc").alias("inc_tax"),
     )
+    containers = detail.agg(F.count_distinct("container")).scalar()
+    codes = detail.agg(F.count_distinct("charge_code")).scalar()
+    return _kpi_rows(d, containers, codes, shipments, unmatched)
+
+
+def _kpi_rows(d: DataFrame, containers, codes, shipments: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Stack the nine figures from a one-row aggregate (jobs, rows, ex_tax, inc_tax) and scalars."""
     listed = shipments.agg(F.count(F.lit(1))).scalar()
     missing = unmatched.agg(C.sum0("local_amount")).scalar()
     v = "decimal(38,2)"
     wide = d.select(
         F.col("jobs").cast(v).alias("m1"),
         listed.cast(v).alias("m2"),
-        F.col("containers").cast(v).alias("m3"),
+        containers.cast(v).alias("m3"),
         F.col("rows").cast(v).alias("m4"),
-        F.col("codes").cast(v).alias("m5"),
+        codes.cast(v).alias("m5"),
         F.col("ex_tax").cast(v).alias("m6"),
         F.col("inc_tax").cast(v).alias("m7"),
-        F.coalesce(C.per_container("ex_tax", "containers"), F.lit(0)).cast(v).alias("m8"),
+        F.coalesce(C.per_container("ex_tax", containers), F.lit(0)).cast(v).alias("m8"),
         F.bround(missing, 2).cast(v).alias("m9"),
     )
     names = [
@@ -292,3 +297,128 @@ def late_invoices(matched: DataFrame, late_days: int = 30) -> DataFrame:
         C.sum0(F.when(late, F.col("local_amount"))).cast("decimal(38,4)").alias("late_local_amount"),
         F.max("_days").cast("int").alias("max_days_late"),
     ).where(F.col("late_lines") > 0)
+
+
+# ------------------------------------------------------------------------------
+# Summaries from matched lines, without expanding lines over containers.
+#
+# A line's shares always add up to its amount rounded to cents, so any total over
+# detail rows equals a total over lines of their rounded amounts; a line has
+# ``containers_on_job`` detail rows.  Container counts come from each job's
+# container list, joined per (key, job) after the lines are aggregated.  These
+# give the same results as the detail-based summaries while the detail (lines
+# times containers) is never built.
+
+
+def matched_line_values(matched: DataFrame) -> DataFrame:
+    """Matched lines reduced to what the summaries need."""
+    return matched.where(F.col("_job").isNotNull()).select(
+        F.col("_job").alias("job"),
+        C.normalized_code("charge_code").alias("charge_code"),
+        F.col("_n").cast("long").alias("_rows"),
+        C.cents_to_money(C.cents("local_amount")).alias("_ex"),
+        C.cents_to_money(C.cents("local_total")).alias("_inc"),
+        *[F.col(f"_ctx_{c}").alias(c) for c in config.CONTEXT_COLUMNS],
+    )
+
+
+def _per_key_job(lines: DataFrame, keys: list) -> DataFrame:
+    return lines.groupBy(*keys, "job").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_ex").alias("_ex"), F.sum("_inc").alias("_inc")
+    )
+
+
+def _container_names(job_containers: DataFrame) -> DataFrame:
+    """(job, container) for every distinct container value of each listed job."""
+    return job_containers.select(
+        F.col("job").alias("_cjob"), F.explode(F.array_distinct(F.col("containers.container"))).alias("container")
+    )
+
+
+def _distinct_containers(per: DataFrame, job_containers: DataFrame, keys: list) -> DataFrame:
+    names = _container_names(job_containers)
+    pairs = per.select(*keys, "job").join(names, F.col("job") == F.col("_cjob"), "inner")
+    return pairs.groupBy(*keys).agg(F.count_distinct("container").alias("containers"))
+
+
+def spend_by_from_lines(lines: DataFrame, job_containers: DataFrame, keys: list) -> DataFrame:
+    """shipments, containers, total_ex_tax, avg_per_container per ``keys`` (NULL keys dropped)."""
+    rows = lines
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    per = _per_key_job(rows, keys)
+    totals = per.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("shipments"), C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax")
+    )
+    return (
+        totals.join(_distinct_containers(per, job_containers, keys), keys, "inner")
+        .select(*keys, "shipments", "containers", "total_ex_tax")
+        .withColumn("avg_per_container", C.per_container("total_ex_tax", "containers"))
+    )
+
+
+def with_month(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("etd").isNotNull()).withColumn("month_start", C.month_start("etd"))
+
+
+def monthly_summary_from_lines(lines: DataFrame, job_containers: DataFrame) -> DataFrame:
+    out = spend_by_from_lines(with_month(lines), job_containers, ["month_start"])
+    return out.select("month_start", F.date_format("month_start", "MMM yyyy").alias("month"), "shipments",
+                      "containers", "total_ex_tax", "avg_per_container")
+
+
+def charge_code_summary_from_lines(lines: DataFrame, job_containers: DataFrame) -> DataFrame:
+    per = _per_key_job(lines, ["charge_code"])
+    totals = per.groupBy("charge_code").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("_rows").alias("charge_lines"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
+    )
+    joined = totals.join(_distinct_containers(per, job_containers, ["charge_code"]), "charge_code", "inner")
+    grand = F.sum("total_ex_tax").over(Window.partitionBy())
+    share = F.bround(F.try_divide(F.col("total_ex_tax").cast("decimal(38,10)") * 100, grand), 2)
+    return joined.select(
+        "charge_code",
+        "shipments",
+        "containers",
+        "charge_lines",
+        "total_ex_tax",
+        C.per_container("total_ex_tax", "containers").alias("avg_per_container"),
+        F.when(grand != 0, share).cast("decimal(38,2)").alias("share_of_spend_pct"),
+    )
+
+
+def job_cost_summary_from_lines(lines: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
+    per = _per_key_job(lines, [])
+    sizes = job_containers.select(
+        F.col("job").alias("_cjob"), F.size(F.array_distinct(F.col("containers.container"))).cast("long").alias("containers")
+    )
+    out = per.join(sizes, F.col("job") == F.col("_cjob"), "inner").select(
+        "job",
+        "containers",
+        F.col("_rows").alias("charge_lines"),
+        F.col("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
+        F.col("_inc").cast("decimal(38,2)").alias("total_inc_tax"),
+    ).withColumn("cost_per_container", C.per_container("total_ex_tax", "containers"))
+    ctx = shipments.select(
+        "job", "consignor", "origin", "destination", "discharge_port", "vessel", "shipping_line", "mode",
+        "incoterms", "container_count", "teu", "etd", "eta", "ata",
+        *[c if c in shipments.columns else F.lit(None).cast("string").alias(c) for c in ("entry_ref", "order_reference")],
+    )
+    return out.join(ctx, "job", "left")
+
+
+def container_kpis_from_lines(lines: DataFrame, job_containers: DataFrame, shipments: DataFrame,
+                              unmatched: DataFrame) -> DataFrame:
+    per_job = _per_key_job(lines, [])
+    names = _container_names(job_containers)
+    billed = per_job.select("job").join(names, F.col("job") == F.col("_cjob"), "inner")
+    d = per_job.agg(
+        F.count(F.lit(1)).alias("jobs"),
+        C.sum0("_rows").alias("rows"),
+        C.sum0("_ex").alias("ex_tax"),
+        C.sum0("_inc").alias("inc_tax"),
+    )
+    containers = billed.agg(F.count_distinct("container")).scalar()
+    codes = lines.agg(F.count_distinct("charge_code")).scalar()
+    return _kpi_rows(d, containers, codes, shipments, unmatched)

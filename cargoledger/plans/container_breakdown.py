@@ -34,6 +34,15 @@ class BreakdownInputs:
     def unmatched(self) -> DataFrame:
         return A.unmatched_from(self.matched, self.lines.columns)
 
+    @property
+    def line_values(self) -> DataFrame:
+        """Matched lines as the summaries need them (no expansion over containers)."""
+        return R.matched_line_values(self.matched)
+
+    @property
+    def job_containers(self) -> DataFrame:
+        return A.shipment_containers(self.shipments).select("job", "containers")
+
 
 def breakdown_inputs(spark: SparkSession, data_dir: str) -> BreakdownInputs:
     lines = tables.charge_lines(spark, data_dir)
@@ -102,32 +111,37 @@ def container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.job_cost_summary(b.detail, b.shipments)
+    return R.job_cost_summary_from_lines(b.line_values, b.job_containers, b.shipments)
 
 
 def charge_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.charge_code_summary(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.charge_code_summary_from_lines(b.line_values, b.job_containers)
 
 
 def consignor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.consignor_summary(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.spend_by_from_lines(b.line_values, b.job_containers, ["consignor"])
 
 
 def lane_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.lane_summary(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.spend_by_from_lines(b.line_values, b.job_containers, ["origin", "destination"])
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_summary(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.monthly_summary_from_lines(b.line_values, b.job_containers)
 
 
 def lane_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.lane_monthly_cost(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.spend_by_from_lines(R.with_month(b.line_values), b.job_containers, ["origin", "destination", "month_start"])
 
 
 def container_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.container_kpis(b.detail, b.shipments, b.unmatched)
+    return R.container_kpis_from_lines(b.line_values, b.job_containers, b.shipments, b.unmatched)
 
 
 def top_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:
