@@ -164,6 +164,12 @@ def _kpi_rows(d: DataFrame, containers, codes, shipments: DataFrame, unmatched:
         F.coalesce(C.per_container("ex_tax", containers), F.lit(0)).cast(v).alias("m8"),
         F.bround(missing, 2).cast(v).alias("m9"),
     )
+    return _stack_kpis(wide)
+
+
+def _stack_kpis(wide: DataFrame) -> DataFrame:
+    """(m1..m9) -> nine (position, metric, value) rows."""
+    v = "decimal(38,2)"
     names = [
         "Shipments billed",
         "Shipments in listing",
@@ -408,17 +414,37 @@ def job_cost_summary_from_lines(lines: DataFrame, job_containers: DataFrame, shi
     return out.join(ctx, "job", "left")
 
 
-def container_kpis_from_lines(lines: DataFrame, job_containers: DataFrame, shipments: DataFrame,
-                              unmatched: DataFrame) -> DataFrame:
-    per_job = _per_key_job(lines, [])
+def container_kpis_from_lines(matched: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The nine headline figures from one pass over the matched lines (hit or miss).
+
+    Line counts, money, distinct jobs and codes and the unmatched amount come from
+    a single aggregate; distinct containers from the billed jobs' container lists.
+    """
+    hit = F.col("_job").isNotNull()
+    stats = matched.agg(
+        F.count_distinct(F.when(hit, F.col("_job"))).alias("jobs"),
+        C.sum0(F.when(hit, F.col("_n"))).alias("rows"),
+        C.sum0(F.when(hit, C.cents_to_money(C.cents("local_amount")))).alias("ex_tax"),
+        C.sum0(F.when(hit, C.cents_to_money(C.cents("local_total")))).alias("inc_tax"),
+        F.count_distinct(F.when(hit, C.normalized_code("charge_code"))).alias("codes"),
+        C.sum0(F.when(~hit, F.col("local_amount"))).alias("missing"),
+    )
+    billed = matched.where(hit).select(F.col("_job").alias("job")).distinct()
     names = _container_names(job_containers)
-    billed = per_job.select("job").join(names, F.col("job") == F.col("_cjob"), "inner")
-    d = per_job.agg(
-        F.count(F.lit(1)).alias("jobs"),
-        C.sum0("_rows").alias("rows"),
-        C.sum0("_ex").alias("ex_tax"),
-        C.sum0("_inc").alias("inc_tax"),
+    containers = billed.join(names, F.col("job") == F.col("_cjob"), "inner").agg(
+        F.count_distinct("container")
+    ).scalar()
+    listed = shipments.agg(F.count(F.lit(1))).scalar()
+    v = "decimal(38,2)"
+    wide = stats.select(
+        F.col("jobs").cast(v).alias("m1"),
+        listed.cast(v).alias("m2"),
+        containers.cast(v).alias("m3"),
+        F.col("rows").cast(v).alias("m4"),
+        F.col("codes").cast(v).alias("m5"),
+        F.col("ex_tax").cast(v).alias("m6"),
+        F.col("inc_tax").cast(v).alias("m7"),
+        F.coalesce(C.per_container("ex_tax", containers), F.lit(0)).cast(v).alias("m8"),
+        F.bround(F.col("missing"), 2).cast(v).alias("m9"),
     )
-    containers = billed.agg(F.count_distinct("container")).scalar()
-    codes = lines.agg(F.count_distinct("charge_code")).scalar()
-    return _kpi_rows(d, containers, codes, shipments, unmatched)
+    return _stack_kpis(wide)

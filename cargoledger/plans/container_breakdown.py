@@ -141,7 +141,7 @@ def lane_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def container_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.container_kpis_from_lines(b.line_values, b.job_containers, b.shipments, b.unmatched)
+    return R.container_kpis_from_lines(b.matched, b.job_containers, b.shipments)
 
 
 def top_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:
