@@ -448,3 +448,85 @@ def container_kpis_from_lines(matched: DataFrame, job_containers: DataFrame, shi
         F.bround(F.col("missing"), 2).cast(v).alias("m9"),
     )
     return _stack_kpis(wide)
+
+
+def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list | None = None) -> DataFrame:
+    """Allocated totals per (keys, job, position) without expanding lines over containers.
+
+    A line's share at position p is its low share plus one cent (with the line's
+    sign) when p <= its remainder.  Per (keys, job) the total at p is therefore the
+    sum of low shares plus the sum of one-cent bumps of lines whose remainder is
+    at least p: a running sum over a histogram of remainders, which has at most
+    one row per container of the job.  Returns (keys, job, position, container,
+    container_size, _rows, _ex, _inc) with ``_rows`` the number of lines.
+    """
+    keys = list(keys or [])
+    m = matched.where(F.col("_job").isNotNull()).select(
+        F.col("_job").alias("job"),
+        *[(C.normalized_code("charge_code") if k == "charge_code" else F.col(k)).alias(k) for k in keys],
+        C.share_bounds("local_amount", F.col("_n")).alias("_bex"),
+        C.share_bounds("local_total", F.col("_n")).alias("_binc"),
+    )
+    base = m.groupBy(*keys, "job").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("_bex.low").alias("_low_ex"),
+        F.sum("_binc.low").alias("_low_inc"),
+    )
+
+    def bumps(bounds: str, name: str) -> DataFrame:
+        hist = (
+            m.where(F.col(f"{bounds}.extra") > 0)
+            .groupBy(*keys, "job", F.col(f"{bounds}.extra").alias("_e"))
+            .agg(F.sum(F.col(f"{bounds}.high") - F.col(f"{bounds}.low")).alias("_d"))
+        )
+        # One row per distinct remainder of a job: bounded by the job's container count.
+        w = Window.partitionBy(*keys, "job").orderBy(F.col("_e").desc())
+        ranged = hist.select(
+            *keys,
+            "job",
+            "_e",
+            F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+            F.coalesce(F.lead("_e").over(w), F.lit(0)).alias("_below"),
+        )
+        return ranged.select(
+            *keys, "job",
+            F.explode(F.sequence((F.col("_below") + 1).cast("int"), F.col("_e").cast("int"))).alias("position"),
+            F.col("_cum").alias(name),
+        )
+
+    slots = base.join(job_containers.withColumnRenamed("job", "_cjob"), F.col("job") == F.col("_cjob"), "inner")
+    slots = slots.select(*keys, "job", "_rows", "_low_ex", "_low_inc",
+                         F.posexplode("containers").alias("_pos", "_c")).select(
+        *keys, "job", (F.col("_pos") + 1).cast("int").alias("position"),
+        F.col("_c.container").alias("container"), F.col("_c.container_size").alias("container_size"),
+        "_rows", "_low_ex", "_low_inc",
+    )
+    on = [*keys, "job", "position"]
+    zero = F.lit(0)
+    return (
+        slots.join(bumps("_bex", "_bump_ex"), on, "left")
+        .join(bumps("_binc", "_bump_inc"), on, "left")
+        .select(
+            *keys, "job", "position", "container", "container_size", "_rows",
+            (F.col("_low_ex") + F.coalesce("_bump_ex", zero)).cast("decimal(38,2)").alias("_ex"),
+            (F.col("_low_inc") + F.coalesce("_bump_inc", zero)).cast("decimal(38,2)").alias("_inc"),
+        )
+    )
+
+
+def container_summary_from_lines(matched: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """container_summary computed from position totals (no line expansion)."""
+    per = position_totals(matched, job_containers).groupBy("job", "container", "container_size").agg(
+        F.sum("_rows").alias("charge_lines"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
+        C.sum0("_inc").cast("decimal(38,2)").alias("total_inc_tax"),
+    )
+    codes = matched.where(F.col("_job").isNotNull()).groupBy(F.col("_job").alias("job")).agg(
+        F.count_distinct(C.normalized_code("charge_code")).alias("charge_codes")
+    )
+    ctx = shipments.select("job", *config.CONTEXT_COLUMNS)
+    return (
+        per.join(codes, "job", "inner")
+        .select("job", "container", "container_size", "charge_lines", "charge_codes", "total_ex_tax", "total_inc_tax")
+        .join(ctx, "job", "left")
+    )

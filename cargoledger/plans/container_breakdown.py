@@ -106,7 +106,7 @@ def container_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.container_summary(b.detail, b.shipments)
+    return R.container_summary_from_lines(b.matched, b.job_containers, b.shipments)
 
 
 def job_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:

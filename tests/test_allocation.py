@@ -154,3 +154,19 @@ def test_result_survives_repartition(case):
     lines, shipments, detail, _ = case
     again = A.allocate_charges(lines.repartition(7), shipments.repartition(3), buckets=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, detail.collect()))
+
+
+def test_summaries_from_lines_equal_detail_based(spark, case):
+    lines, shipments, detail, unmatched = case
+    matched = A.match_lines(lines, shipments, buckets=4)
+    jc = A.shipment_containers(shipments).select("job", "containers")
+    values = R.matched_line_values(matched)
+    pairs = [
+        (R.container_summary_from_lines(matched, jc, shipments), R.container_summary(detail, shipments)),
+        (R.charge_code_summary_from_lines(values, jc), R.charge_code_summary(detail)),
+        (R.job_cost_summary_from_lines(values, jc, shipments), R.job_cost_summary(detail, shipments)),
+        (R.spend_by_from_lines(values, jc, ["consignor"]), R.consignor_summary(detail)),
+        (R.container_kpis_from_lines(matched, jc, shipments), R.container_kpis(detail, shipments, unmatched)),
+    ]
+    for fast, slow in pairs:
+        assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, slow.collect()), key=str)
