@@ -530,3 +530,41 @@ def container_summary_from_lines(matched: DataFrame, job_containers: DataFrame,
         .select("job", "container", "container_size", "charge_lines", "charge_codes", "total_ex_tax", "total_inc_tax")
         .join(ctx, "job", "left")
     )
+
+
+def group_runs_from_lines(matched: DataFrame, job_containers: DataFrame) -> DataFrame:
+    """group_runs from position totals: a container's rows are its lines times its listings."""
+    pairs = position_totals(matched, job_containers).groupBy("job", "container").agg(F.sum("_rows").alias("rows"))
+    ranked = global_row_number(pairs, ["job", "container"], "run_id")
+    return ranked.select(
+        "job",
+        "container",
+        F.col("run_id").cast("bigint").alias("run_id"),
+        ((F.col("run_id") - 1) % 2).cast("int").alias("band"),
+        "rows",
+    )
+
+
+def container_matrix_from_lines(matched: DataFrame, job_containers: DataFrame,
+                                codes: list[str] | None = None) -> DataFrame:
+    """container_matrix from per-code position totals (no line expansion)."""
+    per = position_totals(matched, job_containers, ["charge_code"]).withColumnRenamed("_ex", EX_TAX)
+    return container_matrix(per, codes)
+
+
+def container_size_cost_from_lines(matched: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """container_size_cost from position totals with each job's lane attached."""
+    lanes = shipments.select(F.col("job").alias("_ljob"), "origin", "destination")
+    per = position_totals(matched, job_containers).join(lanes, F.col("job") == F.col("_ljob"), "inner")
+    rows = per.where(
+        (F.col("container") != config.NO_CONTAINER)
+        & (F.col("container_size") != "")
+        & F.col("origin").isNotNull()
+        & F.col("destination").isNotNull()
+    )
+    keys = ["origin", "destination", "container_size"]
+    return rows.groupBy(*keys).agg(
+        F.count_distinct("job").alias("shipments"),
+        F.count_distinct("container").alias("containers"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
+    ).withColumn("avg_per_container", C.per_container("total_ex_tax", "containers"))

@@ -101,7 +101,8 @@ def reconcile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.container_matrix(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.container_matrix_from_lines(b.matched, b.job_containers)
 
 
 def container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,8 @@ def top_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.group_runs(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.group_runs_from_lines(b.matched, b.job_containers)
 
 
 def reused_containers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,8 @@ def charge_code_from_description(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def container_size_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.container_size_cost(allocate_charges(spark, data_dir))
+    b = breakdown_inputs(spark, data_dir)
+    return R.container_size_cost_from_lines(b.matched, b.job_containers, b.shipments)
 
 
 def late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,9 @@ def test_summaries_from_lines_equal_detail_based(spark, case):
         (R.job_cost_summary_from_lines(values, jc, shipments), R.job_cost_summary(detail, shipments)),
         (R.spend_by_from_lines(values, jc, ["consignor"]), R.consignor_summary(detail)),
         (R.container_kpis_from_lines(matched, jc, shipments), R.container_kpis(detail, shipments, unmatched)),
+        (R.group_runs_from_lines(matched, jc), R.group_runs(detail)),
+        (R.container_matrix_from_lines(matched, jc, ["DOC", "FRT", "THC"]), R.container_matrix(detail, ["DOC", "FRT", "THC"])),
+        (R.container_size_cost_from_lines(matched, jc, shipments), R.container_size_cost(detail)),
     ]
     for fast, slow in pairs:
         assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, slow.collect()), key=str)
