@@ -37,8 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     downstream of a broadcast join inherits that.  Large inputs already scan as
     many partitions and are left alone, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Without access to partition counts (remote sessions), leave the input as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,7 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     The cluster's setting always wins; a folder is only set here when the session
     has none (local runs and tests).
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (remote clients) use the configured folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder all executors can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -85,4 +91,4 @@ def apply_engine_conf(spark: SparkSession) -> None:
             pass
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "apply_engine_conf", "os"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "apply_engine_conf"]
