@@ -473,26 +473,52 @@ def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list |
         F.sum("_binc.low").alias("_low_inc"),
     )
 
-    def bumps(bounds: str, name: str) -> DataFrame:
-        hist = (
-            m.where(F.col(f"{bounds}.extra") > 0)
-            .groupBy(*keys, "job", F.col(f"{bounds}.extra").alias("_e"))
-            .agg(F.sum(F.col(f"{bounds}.high") - F.col(f"{bounds}.low")).alias("_d"))
-        )
-        # One row per distinct remainder of a job: bounded by the job's container count.
-        w = Window.partitionBy(*keys, "job").orderBy(F.col("_e").desc())
-        ranged = hist.select(
+    # Both measures' one-cent bumps in one histogram: (measure, remainder) -> bump sum.
+    hist = (
+        m.select(
             *keys,
             "job",
-            "_e",
-            F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-            F.coalesce(F.lead("_e").over(w), F.lit(0)).alias("_below"),
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("_m"),
+                            F.col(f"{b}.extra").alias("_e"),
+                            (F.col(f"{b}.high") - F.col(f"{b}.low")).alias("_d"),
+                        )
+                        for name, b in (("ex", "_bex"), ("inc", "_binc"))
+                    ]
+                )
+            ).alias("_h"),
         )
-        return ranged.select(
-            *keys, "job",
+        .where(F.col("_h._e") > 0)
+        .groupBy(*keys, "job", F.col("_h._m").alias("_m"), F.col("_h._e").alias("_e"))
+        .agg(F.sum("_h._d").alias("_d"))
+    )
+    # One row per distinct remainder of a job and measure: bounded by the job's container count.
+    w = Window.partitionBy(*keys, "job", "_m").orderBy(F.col("_e").desc())
+    ranged = hist.select(
+        *keys,
+        "job",
+        "_m",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.coalesce(F.lead("_e").over(w), F.lit(0)).alias("_below"),
+        "_e",
+    )
+    bumps = (
+        ranged.select(
+            *keys,
+            "job",
+            "_m",
+            "_cum",
             F.explode(F.sequence((F.col("_below") + 1).cast("int"), F.col("_e").cast("int"))).alias("position"),
-            F.col("_cum").alias(name),
         )
+        .groupBy(*keys, "job", "position")
+        .agg(
+            F.sum(F.when(F.col("_m") == "ex", F.col("_cum"))).alias("_bump_ex"),
+            F.sum(F.when(F.col("_m") == "inc", F.col("_cum"))).alias("_bump_inc"),
+        )
+    )
 
     slots = base.join(job_containers.withColumnRenamed("job", "_cjob"), F.col("job") == F.col("_cjob"), "inner")
     slots = slots.select(*keys, "job", "_rows", "_low_ex", "_low_inc",
@@ -501,16 +527,11 @@ def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list |
         F.col("_c.container").alias("container"), F.col("_c.container_size").alias("container_size"),
         "_rows", "_low_ex", "_low_inc",
     )
-    on = [*keys, "job", "position"]
     zero = F.lit(0)
-    return (
-        slots.join(bumps("_bex", "_bump_ex"), on, "left")
-        .join(bumps("_binc", "_bump_inc"), on, "left")
-        .select(
-            *keys, "job", "position", "container", "container_size", "_rows",
-            (F.col("_low_ex") + F.coalesce("_bump_ex", zero)).cast("decimal(38,2)").alias("_ex"),
-            (F.col("_low_inc") + F.coalesce("_bump_inc", zero)).cast("decimal(38,2)").alias("_inc"),
-        )
+    return slots.join(bumps, [*keys, "job", "position"], "left").select(
+        *keys, "job", "position", "container", "container_size", "_rows",
+        (F.col("_low_ex") + F.coalesce("_bump_ex", zero)).cast("decimal(38,2)").alias("_ex"),
+        (F.col("_low_inc") + F.coalesce("_bump_inc", zero)).cast("decimal(38,2)").alias("_inc"),
     )
 
 
