@@ -123,8 +123,8 @@ def holdout_accuracy(model: CodeModel, held_out: DataFrame) -> DataFrame:
         description_key("description").alias("d"), F.upper(C.strip("charge_code")).alias("code")
     )
     preds = model.predict_keys(rows.select("d").distinct())
-    judged = rows.join(preds, "d", "inner")
-    return judged.agg(
+    scored = rows.join(preds, "d", "inner")
+    return scored.agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("code") == F.col("predicted_code"), 1).otherwise(0)).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("lines"))
