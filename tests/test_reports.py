@@ -64,3 +64,26 @@ def test_dimension_upsert_matches_first_rows(spark, sf001, tmp_path):
     got = sorted(map(tuple, D.read_dimension(spark, table_dir).collect()), key=str)
     want = sorted(map(tuple, L.first_shipments(listing).collect()), key=str)
     assert got == want
+
+
+def test_saved_view_bundles(spark, sf0001, tmp_path):
+    out = str(tmp_path / "views")
+    manifest = RP.saved_view_reports(spark, sf0001, out).collect()
+    views = tables.report_views(spark, sf0001)
+    assert len(manifest) == views.count() * len(RP.BILLING_TABLES)
+    written = {
+        position: spark.read.parquet(sinks.table_path(out, position, name)).groupBy("view_id").count().collect()
+        for position, name in enumerate(RP.BILLING_TABLES, start=1)
+    }
+    for r in manifest:
+        counts = {w["view_id"]: w["count"] for w in written[r["position"]]}
+        assert counts.get(r["view_id"], 0) == r["rows"]
+    # A view without filters keeps every report job: its detail equals the unfiltered one.
+    open_views = [v["view_id"] for v in views.collect()
+                  if not any(v[c] for c in ("suppliers", "loading_ports", "destination_ports", "incoterms",
+                                            "modes", "months"))]
+    if open_views:
+        full = RP.billing_report_bundle(spark, sf0001, str(tmp_path / "full")).collect()
+        detail_rows = {r["table_name"]: r["rows"] for r in full}["Billing Detail"]
+        rows = {(r["view_id"], r["position"]): r["rows"] for r in manifest}
+        assert rows[(open_views[0], 1)] == detail_rows
