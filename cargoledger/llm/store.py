@@ -33,9 +33,10 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
 
 
 def map_array(folder: str, name: str, dtype: type) -> np.ndarray:
+    """The array; empty where no task had anything to write."""
     system, root = locate(folder)
     path = f"{root}/{name}"
-    if system.get_file_info(path).size == 0:
+    if not system.get_file_info(path).size:
         return np.zeros(0, dtype)
     if isinstance(system, fs.LocalFileSystem):
         return np.memmap(path, dtype, "r")
