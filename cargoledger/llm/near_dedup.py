@@ -9,9 +9,10 @@ one error.  All pairs up to that distance meet in a bucket; at similarity 0.8, 9
 10,000 pairs do.
 
 Equal sets are one class from the start.  Buckets then give candidate pairs in two
-rounds, each confirmed on the full sets: first every text with the partner with which it
-shares most buckets, so that a group of n copies costs n comparisons and not n squared;
-then any pair that still shares a bucket but lies in different groups.
+rounds, each confirmed on the full sets.  First every text meets one partner, the text with
+the most company among those in its buckets, which in a group of copies is close to them
+all: n copies cost n comparisons, not n squared.  Then come pairs that still share a bucket
+but lie in different groups; tasks compare these and return only which groups to join.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from cargoledger.llm import text as tx
+from cargoledger.llm.blocks import pieces_of_work, sides, whole_pieces
 from cargoledger.llm.components import components
 from cargoledger.session import scratch_path
 from cargoledger.sources.tables import read_table
 
 CHUNKS, SYMBOLS = 8, 6
-#: Signatures of sets with similarity 0.8 differ in more symbols once in 100,000 pairs.
-FARTHEST = 22
+#: Signatures of sets with similarity 0.8 differ in more symbols 3 times in 10,000 pairs.
+FARTHEST = 19
 FACTORS = np.random.default_rng(11).integers(0, 2**32, (2, CHUNKS * SYMBOLS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -89,11 +91,43 @@ def bucket_keys(signature: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.view(np.int64).ravel()))
 
 
-@F.arrow_udf(IntegerType())
-def distance(one: pa.Array, other: pa.Array) -> pa.Array:
-    """In how many symbols two signatures differ."""
-    rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (one, other)]
-    return pa.array((rows[0] != rows[1]).sum(1, dtype=np.int32))
+def join_groups(rows: pa.Table, bounds: np.ndarray, words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups (a, b) that a text of each joins, for each piece of work.
+
+    A pair of texts counts where it first shares a key, and only while its groups are apart.
+    """
+    roots, keys = rows.column("root").to_numpy().copy(), rows.column("key").to_numpy().view(np.uint64)
+    first, crossed = (rows.column(x).to_numpy(zero_copy_only=False).astype(bool) for x in ("first", "crossed"))
+    symbols = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(roots), -1)
+    texts = rows.column("text")
+    found = []
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        own, group, entered = symbols[low:high], roots[low:high], index_keys(symbols[low:high])
+        if (group == group[0]).all():
+            continue
+        column = texts.slice(low, high - low)
+        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+        sets = [s for _, _, data, offsets in tx.pieces(column) for s in shingle_sets(data, offsets, words)]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        place = int(np.argmax(entered[0] == keys[low]))
+        one, other = sides(first[low:high], crossed[low])
+        here = np.zeros(len(known), bool)
+        for x in one:
+            near = other[(group[other] != group[x]) & (100 * np.minimum(sizes[other], sizes[x]) >= percent * np.maximum(sizes[other], sizes[x]))]
+            near = near[(own[near] != own[x]).sum(1) <= FARTHEST]
+            near = near[~(entered[near, :place] == entered[x, :place]).any(1)]
+            if len(near):
+                mine = shingles[starts[x] : starts[x] + sizes[x]]
+                here[mine] = True
+                both = np.add.reduceat(here[shingles], starts, dtype=np.int64)[near]
+                here[mine] = False
+                for root in np.unique(group[near[100 * both >= percent * (sizes[x] + sizes[near] - both)]]):
+                    found.append((group[x], root))
+                    group[group == root] = group[x]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(found).T], ["a", "b"])
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -140,21 +174,24 @@ def near_copies(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     classes = keep(classes, "classes")
 
     entries = classes.select(F.col("class").alias("doc"), F.explode(bucket_keys("signature")).alias("key"))
-    shared = entries.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    buckets = keep(entries.join(shared.select("key", "first"), "key"), "buckets")
-    partners = buckets.where("doc > first").groupBy("doc", "first").agg(F.count("*").alias("n"))
-    partners = partners.groupBy("doc").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("a"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = keep(entries.join(shared, "key"), "buckets")
+    company = buckets.groupBy("doc").agg(F.sum("n").alias("company"))
+    hubs = buckets.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", -F.col("doc"))).alias("hub"))
+    partners = buckets.join(hubs.select("key", (-F.col("hub")["col2"]).alias("hub")), "key").where("doc <> hub")
+    partners = partners.groupBy("doc", "hub").agg(F.count("*").alias("n"))
+    partners = partners.groupBy("doc").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("a"))
     involved = texts.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     involved = keep(involved.dropDuplicates(["doc_id"]), "texts")
 
-    links = keep(confirm(near(partners.select("a", F.col("doc").alias("b")), classes), involved, words, percent), "links")
+    links = keep(confirm(partners.select("a", F.col("doc").alias("b")), involved, words, percent), "links")
     groups = components(links)
     grouped = buckets.join(groups, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("root", "doc").alias("root"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    open_rows = keep(grouped.join(mixed, "key"), "open")
-    one, other = (open_rows.select("key", F.col("doc").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    rest = one.join(other, "key").where("root_a < root_b").select("a", "b").distinct()
-    more = keep(confirm(near(rest, classes), involved, words, percent), "more-links")
+    work = pieces_of_work(grouped.join(mixed, "key"), "key", "doc")
+    work = work.join(classes.select(F.col("class").alias("doc"), "signature"), "doc").join(involved.withColumnRenamed("doc_id", "doc"), "doc")
+    work = work.repartition("work").sortWithinPartitions("work")
+    more = keep(work.mapInArrow(lambda x: whole_pieces(x, lambda rows, bounds: join_groups(rows, bounds, words, percent)), "a long, b long"), "more-links")
     groups = components(links.union(more))
 
     members = sets.join(classes.drop("signature"), ["n_shingles", "set_hash"], "left")
@@ -164,13 +201,6 @@ def near_copies(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     return members.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose signatures differ in at most FARTHEST symbols."""
-    for x in "ab":
-        pairs = pairs.join(classes.select(F.col("class").alias(x), F.col("signature").alias(f"signature_{x}")), x)
-    return pairs.where(distance("signature_a", "signature_b") <= FARTHEST).select("a", "b")
-
-
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_copies(read_table(spark, data_dir, "documents"), words=2)

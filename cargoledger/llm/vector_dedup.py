@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargoledger.llm.blocks import pieces_of_work, sides, whole_pieces
 from cargoledger.llm.components import components
 from cargoledger.session import scratch_path
 from cargoledger.sources.tables import read_table
 
 TABLES, SIGNS = 20, 12
-BLOCK = 2_000
 #: The bound holds for all but about one of 10,000 estimates.
 CERTAINTY = 3.9
 
@@ -83,40 +83,22 @@ def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         roots = new
 
 
-def compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """For each piece of work (rows with equal ``work``, which come together): links and a local root per vector."""
-    left: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        left = table if left is None else pa.concat_tables([left, table])
-        works = left.column("work").to_numpy()
-        cut = len(works) - int(np.argmax(works[::-1] != works[-1])) if works[0] != works[-1] else 0
-        if cut:
-            yield from compared(left.slice(0, cut), least)
-            left = left.slice(cut)
-    if left is not None:
-        yield from compared(left, least)
-
-
-def compared(rows: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
-    works = rows.column("work").to_numpy()
-    bounds = np.flatnonzero(np.concatenate([[True], works[1:] != works[:-1], [True]]))
+def compare(rows: pa.Table, bounds: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    """Links and a local root for each vector of each piece of work."""
     ids, copies, table = (rows.column(x).to_numpy() for x in ("rep", "copies", "table"))
     first = rows.column("first").to_numpy(zero_copy_only=False).astype(bool)
     crossed = rows.column("crossed").to_numpy(zero_copy_only=False).astype(bool)
     vectors = rows.column("embedding").combine_chunks()
+    vectors = vectors.chunk(0) if isinstance(vectors, pa.ChunkedArray) else vectors
     found = []
     for low, high in zip(bounds, bounds[1:], strict=False):
         if high - low < 2:
             continue
         units = unit_vectors(vectors.slice(low, high - low))
-        own = first[low:high]
-        if crossed[low]:
-            sides = np.flatnonzero(own), np.flatnonzero(~own)
-            a, b = near_pairs(units[sides[0]], units[sides[1]], least)
-            a, b = sides[0][a], sides[1][b]
-        else:
-            a, b = near_pairs(units, units, least)
+        one, other = sides(first[low:high], crossed[low])
+        a, b = near_pairs(units[one], units[other], least)
+        a, b = one[a], other[b]
+        if not crossed[low]:
             a, b = a[a < b], b[a < b]
         if len(a) and table[low]:  # pairs that met in an earlier table have been counted there
             places = addresses(units)[:, : table[low]]
@@ -163,15 +145,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     placed = classes.select("label", F.size("embedding").alias("size"), "rep", F.posexplode(places("embedding")).alias("table", "place"))
     address = F.xxhash64("label", "size", "table", "place")
     placed = keep(placed.select("rep", "table", address.alias("address")), "addresses")
-    shared = placed.groupBy("address").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    meeting = placed.join(shared, "address").select("rep", "table", "address", blocks.alias("blocks"), F.pmod(F.xxhash64("rep"), blocks).cast("int").alias("block"))
-    meeting = meeting.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    work = F.xxhash64("address", F.least("block", "with"), F.greatest("block", "with"))
-    meeting = meeting.select("rep", "table", work.alias("work"), (F.col("block") <= F.col("with")).alias("first"), (F.col("block") != F.col("with")).alias("crossed"))
-    pieces = meeting.join(classes.select("rep", "copies", "embedding"), "rep").repartition("work").sortWithinPartitions("work")
+    pieces = pieces_of_work(placed, "address", "rep").join(classes.select("rep", "copies", "embedding"), "rep")
+    pieces = pieces.repartition("work").sortWithinPartitions("work")
     pieces = pieces.select("work", "rep", "copies", "table", "first", "crossed", "embedding")
-    found = keep(pieces.mapInArrow(lambda x: compare(x, least), "rep long, links long, root long"), "links")
+    found = keep(pieces.mapInArrow(lambda x: whole_pieces(x, lambda rows, bounds: compare(rows, bounds, least)), "rep long, links long, root long"), "links")
 
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cargoledger.llm import vector_dedup
+from cargoledger.llm import blocks
 from cargoledger.llm.vector_dedup import near_vectors
 
 
@@ -33,7 +33,7 @@ def test_equal_to_all_pairs(spark, monkeypatch):
     odd = [None, [], [0.0] * 32, [float("nan")] * 32, [float("inf")] + [1.0] * 31, [None] + [1.0] * 31, [1.0, 2.0], [2.0, 4.0], [1e-30] * 32, [1e30] * 32]
     rows += [(1000 + k, v, 1) for k, v in enumerate(odd)] + [(1100, rows[0][1], None), (1101, rows[0][1], None)]
     frame = spark.createDataFrame([(k, v, i, 5) for i, v, k in rows], "label int, embedding array<double>, vec_id long, n_links int").repartition(3)
-    monkeypatch.setattr(vector_dedup, "BLOCK", 20)
+    monkeypatch.setattr(blocks, "BLOCK", 20)
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(frame).collect()}
     want = plain(rows)
     assert {k: v for k, v in got.items() if k >= 1000} == {k: v for k, v in want.items() if k >= 1000}
