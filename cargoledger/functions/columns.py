@@ -104,6 +104,34 @@ def per_container(total, n) -> Column:
     return F.bround(F.try_divide(_col(total).cast("decimal(38,10)"), _col(n)), 2).cast("decimal(38,2)")
 
 
+def percent(part, whole) -> Column:
+    """100 * part / whole, rounded half-even to 2 places from the exact quotient; a zero divisor gives NULL."""
+    scaled = F.abs(_col(part)).cast("decimal(30,2)") * F.lit(10000).cast("decimal(5,0)")
+    divisor = F.nullif(F.abs(_col(whole)).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)"))
+    rest = scaled % divisor
+    down = ((scaled - rest) / divisor).cast("decimal(30,0)")
+    up = (2 * rest > divisor) | ((2 * rest == divisor) & (down % 2 == 1))
+    sign = F.when((_col(part) < 0) == (_col(whole) < 0), 1).otherwise(-1)
+    return (sign * (down + F.when(up, 1).otherwise(0)) / 100).cast("decimal(38,2)")
+
+
+def unique_names(labels: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """A column name for each label, different from all others whatever their case.
+
+    A label that differs from an earlier name only in case, or not at all, gets the
+    next free number appended.
+    """
+    used, names = {t.casefold() for t in taken}, []
+    for label in labels:
+        name, n = label, 1
+        while name.casefold() in used:
+            n += 1
+            name = f"{label}_{n}"
+        used.add(name.casefold())
+        names.append(name)
+    return names
+
+
 def cents(amount) -> Column:
     """Amount in whole cents, rounded half-even; NULL counts as 0."""
     a = F.coalesce(_col(amount).cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))

@@ -125,8 +125,11 @@ def supplier_summary(jobs: DataFrame, first: DataFrame) -> DataFrame:
     return billed.join(declared, "supplier_name", "left")
 
 
-def billing_kpis(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
-    """The five report metrics, from the per-job totals of the report's jobs (per ``scope``)."""
+def billing_kpis(jobs: DataFrame, scope: tuple[str, ...] = (), scopes: DataFrame | None = None) -> DataFrame:
+    """The five report metrics, from the per-job totals of the report's jobs (per ``scope``).
+
+    ``scopes`` lists the scopes to report, those without a job with zeros.
+    """
     r = report_jobs(jobs).groupBy(*scope).agg(
         F.count(F.lit(1)).cast(M4).alias("m1"),
         C.sum0("container_count").cast(M4).alias("m2"),
@@ -143,6 +146,8 @@ def billing_kpis(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
             C.sum0("usd").cast(M4).alias("m4"),
             C.sum0("local_total").cast(M4).alias("m5"),
         )
+    if scopes is not None:
+        r = scopes.select(*scope).join(r, list(scope), "left").na.fill(0)
     names = [
         "Total Shipments",
         "Total Containers",
@@ -288,7 +293,8 @@ def month_currency_totals(cur_rollup: DataFrame, jobs: DataFrame, scope: tuple[s
 def monthly_by_currency(cur_rollup: DataFrame, jobs: DataFrame, currencies: list[str] | None = None) -> DataFrame:
     """One row per ETD month, one column per currency (sorted), gaps 0, in date order.
 
-    Currency codes are exact text, so 'AUD' and 'aud' are two columns.  The columns
+    Currency codes are exact text, so 'AUD' and 'aud' are two columns, the second
+    named 'aud_2', as column names can't differ in case alone.  The columns
     are built as conditional sums rather than a pivot, whose by-name resolution is
     case-insensitive.  The currency list is read once, like pivot values.
     """
@@ -297,8 +303,8 @@ def monthly_by_currency(cur_rollup: DataFrame, jobs: DataFrame, currencies: list
         currencies = sorted(r[0] for r in totals.select("currency").distinct().collect())
     zero = F.lit(0).cast(M4)
     cells = [
-        F.coalesce(F.sum(F.when(F.col("currency") == F.lit(c), F.col("local_total"))), zero).cast(M4).alias(c)
-        for c in currencies
+        F.coalesce(F.sum(F.when(F.col("currency") == F.lit(c), F.col("local_total"))), zero).cast(M4).alias(name)
+        for c, name in zip(currencies, C.unique_names(currencies, ("month_start", "month")))
     ]
     keyed = totals.withColumn("month", F.date_format("month_start", "MMM yyyy"))
     if not cells:
@@ -345,13 +351,14 @@ def _section(df: DataFrame, no: int, name: str, label: str, measure, value: str,
 
 
 def analysis_sections(jobs: DataFrame, cur_rollup: DataFrame, desc_rollup: DataFrame,
-                      scope: tuple[str, ...] = ()) -> DataFrame:
+                      scope: tuple[str, ...] = (), scopes: DataFrame | None = None) -> DataFrame:
     """The five analysis sections stacked as (section_no, section, position, label, measure, value).
 
     With a ``scope`` (such as ``view_id``) every section is computed per scope value
-    in the same pass, for the jobs each scope keeps.
+    in the same pass, for the jobs each scope keeps; ``scopes`` lists all of them, so
+    that one without jobs still has its metrics.
     """
-    kpis = billing_kpis(jobs, scope).select(
+    kpis = billing_kpis(jobs, scope, scopes).select(
         *scope,
         F.lit(1).cast("int").alias("section_no"),
         F.lit("kpis").alias("section"),

@@ -97,7 +97,6 @@ def charge_code_summary(detail: DataFrame) -> DataFrame:
     # One row per code: the grand total is a window over this small table, in the
     # same pass, rather than a second evaluation of the whole detail.
     grand = F.sum("total_ex_tax").over(Window.partitionBy())
-    share = F.bround(F.try_divide(F.col("total_ex_tax").cast("decimal(38,10)") * 100, grand), 2)
     return per.select(
         "charge_code",
         "shipments",
@@ -105,7 +104,7 @@ def charge_code_summary(detail: DataFrame) -> DataFrame:
         "charge_lines",
         "total_ex_tax",
         C.per_container("total_ex_tax", "containers").alias("avg_per_container"),
-        F.when(grand != 0, share).cast("decimal(38,2)").alias("share_of_spend_pct"),
+        C.percent("total_ex_tax", grand).alias("share_of_spend_pct"),
     )
 
 
@@ -198,20 +197,18 @@ def container_matrix(detail: DataFrame, codes: list[str] | None = None) -> DataF
     """Ex-tax money per (job, container, size) by charge code, plus a row total.
 
     Code columns are prefixed ``code_`` so a code named TOTAL cannot collide with
-    the total.  Pass ``codes`` for a fixed schema; otherwise they are discovered.
+    the total; codes that differ in case alone are numbered.  Pass ``codes`` for a fixed schema; otherwise they are discovered.
     """
     if codes is None:
         codes = sorted(r[0] for r in detail.select("charge_code").distinct().collect())
-    piv = (
-        detail.groupBy("job", "container", "container_size")
-        .pivot("charge_code", codes)
-        .agg(F.sum(EX_TAX).cast("decimal(38,2)"))
-    )
-    renamed = [F.col(f"`{c}`").alias(f"code_{c}") for c in codes]
-    cols = [F.col(f"`{c}`") for c in codes]
     zero = F.lit(0).cast("decimal(38,2)")
-    total = F.aggregate(F.array_compact(F.array(*cols)), zero, lambda acc, x: acc + x) if cols else zero
-    return piv.select("job", "container", "container_size", *renamed, total.cast("decimal(38,2)").alias("total"))
+    # Conditional sums instead of a pivot: codes can hold any character and differ in case alone.
+    cells = [
+        F.sum(F.when(F.col("charge_code") == F.lit(c), F.col(EX_TAX))).cast("decimal(38,2)").alias(name)
+        for c, name in zip(codes, C.unique_names([f"code_{c}" for c in codes]))
+    ]
+    total = C.sum0(F.when(F.col("charge_code").isin(codes), F.col(EX_TAX))) if codes else F.max(zero)
+    return detail.groupBy("job", "container", "container_size").agg(*cells, total.cast("decimal(38,2)").alias("total"))
 
 
 def group_runs(detail: DataFrame) -> DataFrame:
@@ -241,11 +238,11 @@ def reused_containers(table: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_containers_by_lane(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct containers per lane, with exact money."""
+def approx_distinct_containers_by_lane(detail: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Sketched distinct containers per lane, exact for small lanes, with exact money."""
     lanes = detail.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
     return lanes.groupBy("origin", "destination").agg(
-        F.approx_count_distinct("container", rsd).cast("double").alias("containers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("container", log_buckets)).cast("double").alias("containers_estimate"),
         C.sum0(EX_TAX).cast("decimal(38,2)").alias("total_ex_tax"),
     )
 
@@ -382,7 +379,6 @@ def charge_code_summary_from_lines(lines: DataFrame, job_containers: DataFrame)
     )
     joined = totals.join(_distinct_containers(per, job_containers, ["charge_code"]), "charge_code", "inner")
     grand = F.sum("total_ex_tax").over(Window.partitionBy())
-    share = F.bround(F.try_divide(F.col("total_ex_tax").cast("decimal(38,10)") * 100, grand), 2)
     return joined.select(
         "charge_code",
         "shipments",
@@ -390,7 +386,7 @@ def charge_code_summary_from_lines(lines: DataFrame, job_containers: DataFrame)
         "charge_lines",
         "total_ex_tax",
         C.per_container("total_ex_tax", "containers").alias("avg_per_container"),
-        F.when(grand != 0, share).cast("decimal(38,2)").alias("share_of_spend_pct"),
+        C.percent("total_ex_tax", grand).alias("share_of_spend_pct"),
     )
 
 

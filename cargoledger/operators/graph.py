@@ -25,14 +25,12 @@ def container_links(table: DataFrame) -> DataFrame:
     return table.where(F.col("container") != config.NO_CONTAINER).select("job", "container").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(job, label) where label is the smallest job of the job's component."""
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("job").distinct().withColumn("label", F.col("job")).checkpoint(eager=True)
-    rounds = 0
     while True:
-        rounds += 1
         by_container = edges.join(labels, "job").groupBy("container").agg(F.min("label").alias("clabel"))
         # A container can link very many jobs and a label can name a huge component,
         # so these two joins split hot keys instead of sending them to one task.
@@ -51,7 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         ).checkpoint(eager=True)
         changed = jumped.alias("n").join(labels.alias("o"), "job").where(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

@@ -15,24 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger.operators import listing as L
-from cargoledger.session import scratch_path
+from cargoledger.session import scratch_path, table_exists
 
 BUCKET = "job_bucket"
 
 
-def _has_table(spark: SparkSession, table_dir: str) -> bool:
-    try:
-        spark.read.parquet(table_dir).schema
-        return True
-    except Exception:
-        return False
-
-
 def upsert_listing_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 64) -> None:
     """Merge raw billing-report listing rows into the stored one-row-per-job table."""
     clean = L.shipment_listing_clean(batch).withColumn(BUCKET, F.pmod(F.xxhash64("shipment_job"), F.lit(buckets)))
     merged = clean
-    if _has_table(spark, table_dir):
+    if table_exists(spark, table_dir):
         touched = clean.select(BUCKET).distinct()
         # At most `buckets` rows: safe to broadcast, and it prunes the stored partitions.
         stored = spark.read.parquet(table_dir).join(F.broadcast(touched), BUCKET, "left_semi")

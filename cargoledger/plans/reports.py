@@ -120,7 +120,7 @@ def saved_view_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
         (B.report_jobs(view_jobs).select("view_id", "shipment_job", *B.SUMMARY_CONTEXT, "aud", "usd", "local_total"),
          "billing_summary"),
         (scoped_supplier_summary(view_jobs, scope), "supplier_summary"),
-        (B.analysis_sections(view_jobs, r.by_currency, r.by_description, scope), "analysis"),
+        (B.analysis_sections(view_jobs, r.by_currency, r.by_description, scope, views), "analysis"),
     ]
     entries = []
     for i, (name, (df, kind)) in enumerate(zip(BILLING_TABLES, frames)):

@@ -58,6 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not fallback and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         import tempfile
 
         configured = fallback or tempfile.mkdtemp(prefix="cargoledger-ckpt-")
@@ -65,6 +67,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return sc.getCheckpointDir() or configured
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Is there anything at ``path``?  Errors other than its absence are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for intermediate tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
@@ -91,4 +99,4 @@ def apply_engine_conf(spark: SparkSession) -> None:
             pass
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "apply_engine_conf"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "table_exists", "local_path", "apply_engine_conf"]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cargoledger import config
+from cargoledger.functions.columns import unique_names
 
 _CONTEXT_HEADERS = {
     "consignor": "Consignor",
@@ -168,7 +169,9 @@ def with_headers(df: DataFrame, kind: str) -> DataFrame:
     """Rename columns to the report's headers; unmapped columns keep their names."""
     mapping = REPORT_HEADERS[kind]
     if kind == "container_matrix":
-        mapping = {**mapping, **{c: c[len("code_"):] for c in df.columns if c.startswith("code_")}}
+        codes = [c for c in df.columns if c.startswith("code_")]
+        taken = tuple(mapping.get(c, c) for c in df.columns if c not in codes)
+        mapping = {**mapping, **dict(zip(codes, unique_names([c[len("code_"):] for c in codes], taken)))}
     return df.withColumnsRenamed({c: mapping[c] for c in df.columns if c in mapping})
 
 

@@ -62,7 +62,7 @@ def parsed(spark, text):
 
 
 def test_container_lists(spark):
-    assert parsed(spark, "CAAU6057065 (40HC), CMAU8473940 (40HC)") == [("CAAU6057065", "40HC"), ("CMAU8473940", "40HC")]
+    assert parsed(spark, "XKLU1112223 (40HC), PQRU4445556 (40HC)") == [("XKLU1112223", "40HC"), ("PQRU4445556", "40HC")]
     assert parsed(spark, "A;; NaN ,B( 20GP ) x") == [("A", ""), ("B", "20GP")]
     assert parsed(spark, "A (40HC") == [("A", "40HC")]
     assert parsed(spark, "A (40,HC)") == [("A", "40"), ("HC)", "")]
