@@ -6,7 +6,7 @@ of its copies in the mix, such that the expected tokens per domain meet the targ
 
 Rates solve a nonnegative least-squares problem by projected gradient steps from one copy
 each.  Distances between totals are measured so that one step would solve the problem if
-rates could be negative; a few rounds settle those that hit zero.  A step changes a rate
+no further rate hit zero; a few rounds settle which do.  A step changes a rate
 by an amount that depends on the document's probabilities alone, so the steps taken so
 far are all that a task needs to work out any rate.  A round sums one number per domain.
 """
@@ -91,22 +91,23 @@ def rows_of(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(known: DataFrame, targets: np.ndarray, close: float = 1e-3, most_steps: int = 60) -> list[np.ndarray]:
+def fit_rates(known: DataFrame, targets: np.ndarray, close: float = 1e-3, most_steps: int = 30) -> list[np.ndarray]:
     """Gradient steps until every domain's expected tokens are within ``close`` of all target tokens.
 
     known: n_tokens, chances.  Targets that no nonnegative rates can meet are approached
-    until steps no longer help, ``most_steps`` at most.
+    in ``most_steps`` steps.
     """
     width = len(targets)
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
-        """Expected tokens per domain, then the products of chances weighted by tokens."""
+        """Expected tokens per domain, then the products of chances weighted by tokens, where rates aren't zero."""
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(width + width * width)
             for batch in batches:
                 tokens, shares = batch.column(0).to_numpy(), rows_of(batch.column(1), width)
-                sums[:width] += (tokens * rates(shares, steps)) @ shares
-                sums[width:] += ((tokens[:, None] * shares).T @ shares).ravel()
+                now = rates(shares, steps)
+                sums[:width] += (tokens * now) @ shares
+                sums[width:] += (((tokens * (now > 0))[:, None] * shares).T @ shares).ravel()
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
 
         summed = known.select("n_tokens", "chances").mapInArrow(add_up, "place long, value double").groupBy("place").agg(F.sum("value"))

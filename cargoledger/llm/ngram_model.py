@@ -151,7 +151,7 @@ class PairModel:
 
     def batches(self, column: pa.Array, part: Callable) -> Iterator[tuple]:
         """(first row, end row, first token of each text, ids of tokens, distinct pairs, position of each token's pair)."""
-        for first, last, data, offsets in tx.pieces(column, 1 << 22):
+        for first, last, data, offsets in tx.pieces(column, 1 << 21):
             words, at = tokens(data, offsets)
             known, back = np.unique(words, return_inverse=True)
             ids = self.word_ids(part, known)[back]

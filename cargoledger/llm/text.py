@@ -19,7 +19,7 @@ IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
