@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEAF = 512
+LEAF = 256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TREE = "struct<lengths: array<int>, tokens: array<int>>"
 
@@ -35,6 +35,7 @@ class TokenTree:
     def __init__(self, leaves: list[str], lengths: list[int], tokens: list[int], count: Callable[[str], int]):
         self.leaves, self.lengths, self.tokens, self.count = leaves, lengths, tokens, count
         self.encoded = 0  # characters encoded so far
+        self.stale: set[int] = set()  # leaves whose tokens are to be counted again
 
     @classmethod
     def of(cls, text: str, count: Callable[[str], int]) -> TokenTree:
@@ -79,11 +80,21 @@ class TokenTree:
 
     def set_leaf(self, i: int, text: str) -> None:
         k = i + len(self.leaves)
-        self.leaves[i], self.lengths[k], self.tokens[k] = text, len(text), self.count(text)
-        self.encoded += len(text)
+        self.leaves[i], self.lengths[k] = text, len(text)
+        self.stale.add(i)
         while k := k // 2:
             self.add_up(k)
 
+    def count_stale(self) -> None:
+        """Encode each changed leaf once, however many edits it had."""
+        for i in self.stale:
+            k = i + len(self.leaves)
+            self.tokens[k] = self.count(self.leaves[i])
+            self.encoded += len(self.leaves[i])
+            while k := k // 2:
+                self.add_up(k)
+        self.stale.clear()
+
     def replace(self, start: int, stop: int, new: str) -> None:
         """Put ``new`` in the place of the characters from start to stop."""
         first, offset = self.leaf_at(start)
@@ -115,6 +126,7 @@ class TokenTree:
             clean.append((start, done, new))
         for e in reversed(clean):
             self.replace(*e)
+        self.count_stale()
 
 
 @cache
