@@ -121,6 +121,27 @@ def match_lines(lines: DataFrame, shipments: DataFrame, buckets: int | None = No
     return split_hot_join(lines, C.strip("job"), right, "_job", how="left", buckets=buckets)
 
 
+def match_totals(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Charge lines summed per trimmed job and charge code, with the job's listing when it is listed.
+
+    ``_lines`` counts them, ``_ex`` and ``_inc`` sum their amounts rounded to cents one by
+    one, and ``_billed`` sums the amounts as they are.  Summing comes first, so the join
+    sees a hot job once per charge code.  Unlisted jobs keep NULL in ``_job``.
+    """
+    totals = lines.groupBy(C.strip("job").alias("_billed_job"), C.normalized_code("charge_code").alias("charge_code")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(C.cents_to_money(C.cents("local_amount"))).alias("_ex"),
+        F.sum(C.cents_to_money(C.cents("local_total"))).alias("_inc"),
+        F.sum("local_amount").alias("_billed"),
+    )
+    listed = shipment_containers(shipments).select(
+        F.col("job").alias("_job"),
+        F.col("containers_on_job").alias("_n"),
+        *[F.col(c).alias(f"_ctx_{c}") for c in config.CONTEXT_COLUMNS],
+    )
+    return totals.join(listed, F.col("_billed_job") == F.col("_job"), "left").drop("_billed_job")
+
+
 def allocate_matched(matched: DataFrame) -> DataFrame:
     """Explode matched lines over their containers and split each measure to the cent.
 

@@ -313,14 +313,14 @@ def late_invoices(matched: DataFrame, late_days: int = 30) -> DataFrame:
 # times containers) is never built.
 
 
-def matched_line_values(matched: DataFrame) -> DataFrame:
-    """Matched lines reduced to what the summaries need."""
-    return matched.where(F.col("_job").isNotNull()).select(
+def matched_values(totals: DataFrame) -> DataFrame:
+    """Totals per listed job and charge code, reduced to what the summaries need."""
+    return totals.where(F.col("_job").isNotNull()).select(
         F.col("_job").alias("job"),
-        C.normalized_code("charge_code").alias("charge_code"),
-        F.col("_n").cast("long").alias("_rows"),
-        C.cents_to_money(C.cents("local_amount")).alias("_ex"),
-        C.cents_to_money(C.cents("local_total")).alias("_inc"),
+        "charge_code",
+        (F.col("_lines") * F.col("_n")).alias("_rows"),
+        "_ex",
+        "_inc",
         *[F.col(f"_ctx_{c}").alias(c) for c in config.CONTEXT_COLUMNS],
     )
 
@@ -410,22 +410,22 @@ def job_cost_summary_from_lines(lines: DataFrame, job_containers: DataFrame, shi
     return out.join(ctx, "job", "left")
 
 
-def container_kpis_from_lines(matched: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The nine headline figures from one pass over the matched lines (hit or miss).
+def container_kpis_from_lines(totals: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The nine headline figures from the totals per job and charge code, listed or not.
 
     Line counts, money, distinct jobs and codes and the unmatched amount come from
     a single aggregate; distinct containers from the billed jobs' container lists.
     """
     hit = F.col("_job").isNotNull()
-    stats = matched.agg(
+    stats = totals.agg(
         F.count_distinct(F.when(hit, F.col("_job"))).alias("jobs"),
-        C.sum0(F.when(hit, F.col("_n"))).alias("rows"),
-        C.sum0(F.when(hit, C.cents_to_money(C.cents("local_amount")))).alias("ex_tax"),
-        C.sum0(F.when(hit, C.cents_to_money(C.cents("local_total")))).alias("inc_tax"),
-        F.count_distinct(F.when(hit, C.normalized_code("charge_code"))).alias("codes"),
-        C.sum0(F.when(~hit, F.col("local_amount"))).alias("missing"),
+        C.sum0(F.when(hit, F.col("_lines") * F.col("_n"))).alias("rows"),
+        C.sum0(F.when(hit, F.col("_ex"))).alias("ex_tax"),
+        C.sum0(F.when(hit, F.col("_inc"))).alias("inc_tax"),
+        F.count_distinct(F.when(hit, F.col("charge_code"))).alias("codes"),
+        C.sum0(F.when(~hit, F.col("_billed"))).alias("missing"),
     )
-    billed = matched.where(hit).select(F.col("_job").alias("job")).distinct()
+    billed = totals.where(hit).select(F.col("_job").alias("job")).distinct()
     names = _container_names(job_containers)
     containers = billed.join(names, F.col("job") == F.col("_cjob"), "inner").agg(
         F.count_distinct("container")

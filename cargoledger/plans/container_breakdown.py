@@ -2,8 +2,8 @@
 
 Each function takes ``(spark, data_dir)``, reads ``charge_lines`` and
 ``container_listing`` from ``data_dir`` and returns one report table as a lazy
-DataFrame.  The charge detail is built by :func:`breakdown_inputs`, which every
-table starts from, so all of them share one join and one allocation plan.
+DataFrame.  Tables that show or split single lines start from the lines joined to
+the listing; spend summaries sum the lines per job and charge code first.
 """
 
 from __future__ import annotations
@@ -35,9 +35,14 @@ class BreakdownInputs:
         return A.unmatched_from(self.matched, self.lines.columns)
 
     @property
-    def line_values(self) -> DataFrame:
-        """Matched lines as the summaries need them (no expansion over containers)."""
-        return R.matched_line_values(self.matched)
+    def totals(self) -> DataFrame:
+        """Lines summed per job and charge code before they meet the listing."""
+        return A.match_totals(self.lines, self.shipments)
+
+    @property
+    def values(self) -> DataFrame:
+        """Totals of listed jobs as the summaries need them."""
+        return R.matched_values(self.totals)
 
     @property
     def job_containers(self) -> DataFrame:
@@ -83,7 +88,9 @@ def unmatched_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.unmatched_jobs(breakdown_inputs(spark, data_dir).unmatched)
+    """Billed jobs that aren't listed; lines are summed per job before they meet the listing."""
+    billed = A.unmatched_jobs(tables.charge_lines(spark, data_dir))
+    return billed.join(container_shipments(spark, data_dir).select("job"), "job", "left_anti")
 
 
 def jobs_without_containers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,37 +119,37 @@ def container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.job_cost_summary_from_lines(b.line_values, b.job_containers, b.shipments)
+    return R.job_cost_summary_from_lines(b.values, b.job_containers, b.shipments)
 
 
 def charge_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.charge_code_summary_from_lines(b.line_values, b.job_containers)
+    return R.charge_code_summary_from_lines(b.values, b.job_containers)
 
 
 def consignor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.spend_by_from_lines(b.line_values, b.job_containers, ["consignor"])
+    return R.spend_by_from_lines(b.values, b.job_containers, ["consignor"])
 
 
 def lane_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.spend_by_from_lines(b.line_values, b.job_containers, ["origin", "destination"])
+    return R.spend_by_from_lines(b.values, b.job_containers, ["origin", "destination"])
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.monthly_summary_from_lines(b.line_values, b.job_containers)
+    return R.monthly_summary_from_lines(b.values, b.job_containers)
 
 
 def lane_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.spend_by_from_lines(R.with_month(b.line_values), b.job_containers, ["origin", "destination", "month_start"])
+    return R.spend_by_from_lines(R.with_month(b.values), b.job_containers, ["origin", "destination", "month_start"])
 
 
 def container_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.container_kpis_from_lines(b.matched, b.job_containers, b.shipments)
+    return R.container_kpis_from_lines(b.totals, b.job_containers, b.shipments)
 
 
 def top_charge_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,13 +160,14 @@ def test_summaries_from_lines_equal_detail_based(spark, case):
     lines, shipments, detail, unmatched = case
     matched = A.match_lines(lines, shipments, buckets=4)
     jc = A.shipment_containers(shipments).select("job", "containers")
-    values = R.matched_line_values(matched)
+    totals = A.match_totals(lines, shipments)
+    values = R.matched_values(totals)
     pairs = [
         (R.container_summary_from_lines(matched, jc, shipments), R.container_summary(detail, shipments)),
         (R.charge_code_summary_from_lines(values, jc), R.charge_code_summary(detail)),
         (R.job_cost_summary_from_lines(values, jc, shipments), R.job_cost_summary(detail, shipments)),
         (R.spend_by_from_lines(values, jc, ["consignor"]), R.consignor_summary(detail)),
-        (R.container_kpis_from_lines(matched, jc, shipments), R.container_kpis(detail, shipments, unmatched)),
+        (R.container_kpis_from_lines(totals, jc, shipments), R.container_kpis(detail, shipments, unmatched)),
         (R.group_runs_from_lines(matched, jc), R.group_runs(detail)),
         (R.container_matrix_from_lines(matched, jc, ["DOC", "FRT", "THC"]), R.container_matrix(detail, ["DOC", "FRT", "THC"])),
         (R.container_size_cost_from_lines(matched, jc, shipments), R.container_size_cost(detail)),
