@@ -21,7 +21,7 @@ from cargoledger.operators import filters as FL
 from cargoledger.operators import listing as L
 from cargoledger.operators.skew import split_hot_join
 from cargoledger.plans.billing_report import ReportInputs, report_inputs
-from cargoledger.session import scratch_path
+from cargoledger.session import scratch_path, table_exists
 from cargoledger.sources import exports as X
 from cargoledger.sources import sheets as S
 from cargoledger.sources import sinks
@@ -230,11 +230,11 @@ def publish_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     """Write a new version of a table under ``root`` and point readers at it atomically.
 
     Every version goes to its own folder; publishing appends one row to a version
-    log only after the version is fully written.  Readers take the newest logged
-    version, so they see the old table or the new one, never a mix, and a job that
-    dies half-way leaves the previous version in place.
+    log only after the version is fully written.  Readers take the logged version
+    with the highest number, whatever the clock says, so they see the old table or
+    the new one, never a mix, and a job that dies half-way leaves the previous
+    version in place.
     """
-    import datetime as dt
     import uuid
 
     spark = df.sparkSession
@@ -243,15 +243,16 @@ def publish_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    entry = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), version)],
-                                  "published_at timestamp_ntz, path string")
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_versions")
+    log = f"{root.rstrip('/')}/_versions"
+    last = spark.read.parquet(log).agg(F.max("number")).first()[0] if table_exists(spark, log) else 0
+    entry = spark.createDataFrame([(last + 1, version)], "number long, path string")
+    entry.coalesce(1).write.mode("append").parquet(log)
     return read_published(spark, root)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version of the table under ``root``."""
-    latest = spark.read.parquet(f"{root.rstrip('/')}/_versions").orderBy(F.col("published_at").desc()).first()
+    latest = spark.read.parquet(f"{root.rstrip('/')}/_versions").orderBy(F.col("number").desc()).first()
     return spark.read.parquet(latest["path"])
 
 

@@ -53,6 +53,7 @@ def test_publish_replaces_whole_table(spark, tmp_path):
     again = RP.publish_table(second, root, partition_by=["v"])
     assert sorted(r["id"] for r in again.collect()) == [3]
     assert sorted(r["id"] for r in RP.read_published(spark, root).collect()) == [3]
+    assert sorted(r["number"] for r in spark.read.parquet(f"{root}/_versions").collect()) == [1, 2]
 
 
 def test_dimension_upsert_matches_first_rows(spark, sf001, tmp_path):
