@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoledger.functions import columns as C
+from cargoledger.operators.skew import split_hot_join
 
 
 def description_key(c) -> Column:
@@ -114,17 +115,18 @@ def predict_codes(model: CodeModel, lines: DataFrame) -> DataFrame:
         "d", description_key("description")
     )
     preds = model.predict_keys(targets.select("d").distinct())
-    return targets.join(preds, "d", "inner").select("source_file", "source_row", "description", "predicted_code")
+    found = split_hot_join(targets, F.col("d"), preds.withColumnRenamed("d", "_known"), "_known", how="inner")
+    return found.select("source_file", "source_row", "description", "predicted_code")
 
 
 def holdout_accuracy(model: CodeModel, held_out: DataFrame) -> DataFrame:
     """One row: held-out coded lines, correct predictions and their share."""
-    rows = held_out.where(F.col("charge_code").isNotNull() & F.col("description").isNotNull()).select(
+    rows = held_out.where(F.col("charge_code").isNotNull() & F.col("description").isNotNull()).groupBy(
         description_key("description").alias("d"), F.upper(C.strip("charge_code")).alias("code")
-    )
+    ).agg(F.count(F.lit(1)).alias("n"))
     preds = model.predict_keys(rows.select("d").distinct())
     scored = rows.join(preds, "d", "inner")
     return scored.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("code") == F.col("predicted_code"), 1).otherwise(0)).alias("correct"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("code") == F.col("predicted_code"), F.col("n")).otherwise(0)).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("lines"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cargoledger import config
 from cargoledger.functions import columns as C
 from cargoledger.operators.ranking import global_row_number
+from cargoledger.session import ensure_checkpoint_dir
 
 EX_TAX = "allocated_local_amount"
 INC_TAX = "allocated_local_total"
@@ -463,34 +464,23 @@ def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list |
         C.share_bounds("local_amount", F.col("_n")).alias("_bex"),
         C.share_bounds("local_total", F.col("_n")).alias("_binc"),
     )
-    base = m.groupBy(*keys, "job").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("_bex.low").alias("_low_ex"),
-        F.sum("_binc.low").alias("_low_inc"),
-    )
-
-    # Both measures' one-cent bumps in one histogram: (measure, remainder) -> bump sum.
-    hist = (
-        m.select(
-            *keys,
-            "job",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(name).alias("_m"),
-                            F.col(f"{b}.extra").alias("_e"),
-                            (F.col(f"{b}.high") - F.col(f"{b}.low")).alias("_d"),
-                        )
-                        for name, b in (("ex", "_bex"), ("inc", "_binc"))
-                    ]
-                )
-            ).alias("_h"),
-        )
-        .where(F.col("_h._e") > 0)
-        .groupBy(*keys, "job", F.col("_h._m").alias("_m"), F.col("_h._e").alias("_e"))
-        .agg(F.sum("_h._d").alias("_d"))
-    )
+    # The joined lines are aggregated once, per measure and remainder; all else derives from that.
+    measures = [
+        F.struct(F.lit(name).alias("_m"), F.col(f"{b}.extra").alias("_e"), F.col(f"{b}.low").alias("_low"),
+                 (F.col(f"{b}.high") - F.col(f"{b}.low")).alias("_d"))
+        for name, b in (("ex", "_bex"), ("inc", "_binc"))
+    ]
+    parts = m.select(*keys, "job", F.inline(F.array(*measures))).groupBy(*keys, "job", "_m", "_e").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_low").alias("_low"), F.sum("_d").alias("_d"))
+    ensure_checkpoint_dir(matched.sparkSession)
+    parts = parts.checkpoint()
+    ex = F.col("_m") == "ex"
+    base = parts.groupBy(*keys, "job").agg(
+        F.sum(F.when(ex, F.col("_rows"))).alias("_rows"),
+        F.sum(F.when(ex, F.col("_low"))).alias("_low_ex"),
+        F.sum(F.when(~ex, F.col("_low"))).alias("_low_inc"),
+    )
+    hist = parts.where(F.col("_e") > 0)
     # One row per distinct remainder of a job and measure: bounded by the job's container count.
     w = Window.partitionBy(*keys, "job", "_m").orderBy(F.col("_e").desc())
     ranged = hist.select(
@@ -531,16 +521,15 @@ def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list |
     )
 
 
-def container_summary_from_lines(matched: DataFrame, job_containers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """container_summary computed from position totals (no line expansion)."""
+def container_summary_from_lines(matched: DataFrame, values: DataFrame, job_containers: DataFrame,
+                                 shipments: DataFrame) -> DataFrame:
+    """container_summary from position totals (no line expansion); ``values`` has each job's charge codes."""
     per = position_totals(matched, job_containers).groupBy("job", "container", "container_size").agg(
         F.sum("_rows").alias("charge_lines"),
         C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
         C.sum0("_inc").cast("decimal(38,2)").alias("total_inc_tax"),
     )
-    codes = matched.where(F.col("_job").isNotNull()).groupBy(F.col("_job").alias("job")).agg(
-        F.count_distinct(C.normalized_code("charge_code")).alias("charge_codes")
-    )
+    codes = values.groupBy("job").agg(F.count_distinct("charge_code").alias("charge_codes"))
     ctx = shipments.select("job", *config.CONTEXT_COLUMNS)
     return (
         per.join(codes, "job", "inner")

@@ -9,7 +9,7 @@ every facet the view filters on.  Views that filter nothing keep every report jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger.functions import columns as C
@@ -134,18 +134,21 @@ def report_totals(views: DataFrame, kept: DataFrame, jobs: DataFrame) -> DataFra
     )
 
 
-def facet_filter(jobs: DataFrame, suppliers=None, loading_ports=None, destination_ports=None, incoterms=None,
-                 modes=None, months=None) -> DataFrame:
-    """The report's jobs that pass ad-hoc filter lists (an empty or missing list filters nothing).
-
-    The same rules as a saved view: exact text, a NULL field fails an applying
-    filter, months are labels such as 'Mar 2024'.
-    """
-    spark = jobs.sparkSession
+def adhoc_view(spark: SparkSession, suppliers=None, loading_ports=None, destination_ports=None, incoterms=None,
+               modes=None, months=None) -> DataFrame:
+    """A one-row table of views (view_id 0) holding these filter lists; an empty or missing list filters nothing."""
     lists = [suppliers, loading_ports, destination_ports, incoterms, modes, months]
-    view = spark.createDataFrame(
+    return spark.createDataFrame(
         [(0, *[list(v) if v else None for v in lists])],
         "view_id bigint, " + ", ".join(f"{name} array<string>" for name in VIEW_FILTERS),
     )
-    kept = cross_filter(view, jobs).select("shipment_job")
+
+
+def facet_filter(jobs: DataFrame, **lists) -> DataFrame:
+    """The report's jobs that pass the filter lists of :func:`adhoc_view`.
+
+    The same rules as a saved view: exact text, a NULL field fails an applying
+    filter, months are labels such as 'Mar 2024'.
+    """
+    kept = cross_filter(adhoc_view(jobs.sparkSession, **lists), jobs).select("shipment_job")
     return report_jobs(jobs).join(kept, "shipment_job", "left_semi")

@@ -25,7 +25,10 @@ class ReportInputs:
 
     lines: DataFrame
     first: DataFrame
-    enriched: DataFrame
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return B.enrich_billing(self.lines, self.first)
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -42,8 +45,7 @@ class ReportInputs:
 
 def report_inputs_from(lines: DataFrame, listing_rows: DataFrame) -> ReportInputs:
     """Inputs from charge lines and clean (typed) listing rows."""
-    first = L.keep_first(listing_rows, "shipment_job")
-    return ReportInputs(lines, first, B.enrich_billing(lines, first))
+    return ReportInputs(lines, L.keep_first(listing_rows, "shipment_job"))
 
 
 def report_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:

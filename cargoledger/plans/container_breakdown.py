@@ -11,12 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoledger.operators import allocation as A
 from cargoledger.operators import classify as CL
 from cargoledger.operators import graph as G
 from cargoledger.operators import container_report as R
 from cargoledger.operators import listing as L
+from cargoledger.session import scratch_path
 from cargoledger.sources import tables
 
 
@@ -114,7 +116,7 @@ def container_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = breakdown_inputs(spark, data_dir)
-    return R.container_summary_from_lines(b.matched, b.job_containers, b.shipments)
+    return R.container_summary_from_lines(b.matched, b.values, b.job_containers, b.shipments)
 
 
 def job_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +179,16 @@ def shared_container_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.shared_container_groups(container_table(spark, data_dir))
 
 
-def charge_code_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted codes for uncoded lines, learned from every coded line."""
+def charge_code_from_description(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Predicted codes for uncoded lines, learned from every coded line.
+
+    How far to trust them is stored first, in ``report_dir``: lines, correct predictions
+    and accuracy on every tenth sheet row, by a model learned from the other rows.
+    """
     lines = tables.charge_lines(spark, data_dir)
+    held_out = F.col("source_row") % 10 == 0
+    accuracy = CL.holdout_accuracy(CL.train_code_model(lines.where(~held_out)), lines.where(held_out))
+    accuracy.write.parquet(report_dir or scratch_path(spark, "code-accuracy"))
     model = CL.train_code_model(lines)
     return CL.predict_codes(model, lines)
 

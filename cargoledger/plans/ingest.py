@@ -1,16 +1,18 @@
 """Source-side tables: landed export files and raw listing sheets.
 
-Each function takes ``(spark, data_dir)`` and reads ``export_files`` or
-``listing_sheets`` from ``data_dir``.
+Each function takes ``(spark, data_dir)`` and reads ``export_files``,
+``listing_sheets`` or ``workbook_files`` from ``data_dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoledger.sources import exports as X
 from cargoledger.sources import sheets as S
 from cargoledger.sources import tables
+from cargoledger.sources import workbook as W
 
 
 def billing_exports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,9 @@ def normalize_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_container_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.normalize_container_shipments(tables.listing_sheets(spark, data_dir))
+
+
+def listing_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sheet rows of the landed listing workbooks of both layouts, told by their file names."""
+    files = tables.read_table(spark, data_dir, "workbook_files")
+    return W.sheet_rows(files.where(F.col("path").rlike("(^|/)(listing|breakdown)_[^/]*$")))

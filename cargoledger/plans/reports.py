@@ -9,6 +9,9 @@ lineage and lets a rerun after a lost executor restart from stored data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,23 +44,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def lines_of_jobs(enriched: DataFrame, kept: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched lines of the kept jobs; hot jobs are split so no task gets all of a job's lines.
+def lines_of_jobs(lines: DataFrame, first: DataFrame, kept: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Charge lines of the kept jobs with their shipment; hot jobs are split over tasks.
 
-    With a ``scope`` a job can be kept by several scopes (views); the scopes keeping
-    a job are gathered into one array per job (bounded by the number of views), so
-    the join stays one-to-one per job and the lines are repeated per scope after it.
+    The listing is cut down to the kept jobs first, so the lines are joined once.
+    With a ``scope`` a job can be kept by several scopes (views); those are gathered
+    into one array per job (bounded by the number of views), and the lines are
+    repeated per scope after the join.
     """
-    if scope:
-        right = kept.groupBy(F.col("shipment_job").alias("_kept_job")).agg(
-            F.collect_list(F.struct(*scope)).alias("_scopes")
-        )
-        joined = split_hot_join(enriched, F.col("shipment_job"), right, "_kept_job", how="inner")
-        return joined.select("*", F.explode("_scopes").alias("_s")).select(
-            *enriched.columns, *[F.col(f"_s.{c}").alias(c) for c in scope]
-        )
-    right = kept.select(F.col("shipment_job").alias("_kept_job")).distinct()
-    return split_hot_join(enriched, F.col("shipment_job"), right, "_kept_job", how="inner").drop("_kept_job")
+    listing = first.select(*B.LISTING_FIELDS)
+    if not scope:
+        listing = listing.join(kept, "shipment_job", "left_semi")
+        return split_hot_join(lines, F.col("job"), listing, "shipment_job", how="inner")
+    scopes = kept.groupBy("shipment_job").agg(F.collect_list(F.struct(*scope)).alias("_scopes"))
+    joined = split_hot_join(lines, F.col("job"), listing.join(scopes, "shipment_job"), "shipment_job", how="inner")
+    return joined.withColumn("_s", F.explode("_scopes")).select("*", *[F.col(f"_s.{c}").alias(c) for c in scope])
 
 
 def scoped_supplier_summary(jobs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -78,7 +79,7 @@ def scoped_supplier_summary(jobs: DataFrame, scope: tuple[str, ...] = ()) -> Dat
 def billing_bundle_tables(r: ReportInputs) -> list[sinks.BundleTable]:
     """The five billing-report tables with no filter set: all report jobs are kept."""
     kept = B.report_jobs(r.jobs).select("shipment_job")
-    detail = B.billing_detail(lines_of_jobs(r.enriched, kept))
+    detail = B.billing_detail(lines_of_jobs(r.lines, r.first, kept))
     shipments = L.shipment_summary(r.first.join(kept, "shipment_job", "left_semi"))
     frames = [
         (detail, "billing_detail"),
@@ -99,47 +100,87 @@ def billing_report_bundle(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_billing_bundle(report_inputs(spark, data_dir), _out(spark, out_dir, "billing-report"))
 
 
-def saved_view_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The filtered billing report of every saved view, written in one pass per table.
+def view_tables(r: ReportInputs, views: DataFrame) -> list[sinks.BundleTable]:
+    """The five billing-report tables for the jobs that each view keeps, with its ``view_id``.
 
-    Each table is written once for all views, partitioned by ``view_id``, so the
-    bundle of view N is the set of ``view_id=N`` folders of the five tables; the
-    lines are read once however many views there are.  Returns the manifest
-    (view_id, position, table_name, rows), with 0 rows for empty tables.
+    All views are computed together, so the lines are read once however many there are.
     """
-    out = _out(spark, out_dir, "saved-views")
-    r = report_inputs(spark, data_dir)
-    views = tables.report_views(spark, data_dir)
-    kept = FL.cross_filter(views, r.jobs)
-    view_jobs = kept.join(r.jobs, "shipment_job", "inner")
     scope = ("view_id",)
+    view_jobs = materialize(FL.cross_filter(views, r.jobs).join(r.jobs, "shipment_job"),
+                            scratch_path(views.sparkSession, "view-jobs"))
+    kept = view_jobs.select("view_id", "shipment_job")
     frames = [
-        (lines_of_jobs(r.enriched, kept, scope).select("view_id", *B.DETAIL_COLUMNS), "billing_detail"),
+        (lines_of_jobs(r.lines, r.first, kept, scope).select("view_id", *B.DETAIL_COLUMNS), "billing_detail"),
         (r.first.join(kept, "shipment_job", "inner").select("view_id", *L.SHIPMENT_SUMMARY_COLUMNS),
          "shipment_summary"),
-        (B.report_jobs(view_jobs).select("view_id", "shipment_job", *B.SUMMARY_CONTEXT, "aud", "usd", "local_total"),
+        (view_jobs.select("view_id", "shipment_job", *B.SUMMARY_CONTEXT, "aud", "usd", "local_total"),
          "billing_summary"),
         (scoped_supplier_summary(view_jobs, scope), "supplier_summary"),
         (B.analysis_sections(view_jobs, r.by_currency, r.by_description, scope, views), "analysis"),
     ]
-    entries = []
-    for i, (name, (df, kind)) in enumerate(zip(BILLING_TABLES, frames)):
-        path = sinks.table_path(out, i + 1, name)
-        sinks.with_headers(df, kind).write.mode("overwrite").partitionBy("view_id").parquet(path)
-        counts = spark.read.parquet(path).groupBy("view_id").agg(F.count(F.lit(1)).alias("rows"))
-        entries.append(
-            views.select("view_id").join(counts, "view_id", "left").select(
-                "view_id",
-                F.lit(i + 1).cast("int").alias("position"),
-                F.lit(name).alias("table_name"),
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            )
+    return [sinks.BundleTable(i + 1, name, df, kind) for i, (name, (df, kind)) in enumerate(zip(BILLING_TABLES, frames))]
+
+
+def saved_view_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the filtered billing report of every saved view: a folder ``view_id=N`` with its five tables.
+
+    Each table is computed once for all views and stored by view; every view's part
+    is then copied to its folder, an empty table included.  Views are filter sets
+    that people save, few enough to list.  Returns the manifest (view_id, position,
+    table_name, rows).
+    """
+    out, stage = _out(spark, out_dir, "saved-views"), scratch_path(spark, "view-tables")
+    views = tables.report_views(spark, data_dir)
+    stored = []
+    for t in view_tables(report_inputs(spark, data_dir), views):
+        frame = sinks.with_headers(t.frame, t.kind)
+        path = sinks.table_path(stage, t.position, t.name)
+        frame.write.partitionBy("view_id").parquet(path)
+        # Without a row there is no file to take the columns from.
+        stored.append((t, spark.read.schema(frame.schema).parquet(path)))
+
+    def copy(part: tuple[int, sinks.BundleTable, DataFrame]) -> None:
+        view, t, frame = part
+        mine = frame.where(F.col("view_id") == view).drop("view_id")
+        mine.write.mode("overwrite").parquet(sinks.table_path(f"{out}/view_id={view}", t.position, t.name))
+
+    ids = [r["view_id"] for r in views.select("view_id").collect()]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(copy, [(view, t, frame) for view in ids for t, frame in stored]))
+
+    manifest = None
+    for t, frame in stored:
+        counts = frame.groupBy("view_id").agg(F.count(F.lit(1)).alias("rows"))
+        entry = views.select("view_id").join(counts, "view_id", "left").select(
+            "view_id",
+            F.lit(t.position).cast("int").alias("position"),
+            F.lit(t.name).alias("table_name"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         )
-    manifest = entries[0]
-    for e in entries[1:]:
-        manifest = manifest.unionByName(e)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
-    return spark.read.parquet(f"{out}/_manifest")
+        manifest = entry if manifest is None else manifest.unionByName(entry)
+    return materialize(manifest.coalesce(1), f"{out}/_manifest")
+
+
+#: Full-container sea freight under two Incoterms in the first half of 2024.
+SEA_FREIGHT_2024_H1 = {
+    "incoterms": ["FOB", "CIF"],
+    "modes": ["FCL"],
+    "months": ["Jan 2024", "Feb 2024", "Mar 2024", "Apr 2024", "May 2024", "Jun 2024"],
+}
+
+
+def adhoc_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        filters: dict[str, list[str]] = SEA_FREIGHT_2024_H1) -> DataFrame:
+    """Write the billing report for filters picked on the spot; returns its billing summary.
+
+    ``filters`` holds lists named as in a saved view (suppliers, loading_ports,
+    destination_ports, incoterms, modes, months); one that is missing or empty
+    filters nothing.  All five tables are written, empty ones too, with a manifest.
+    """
+    out = _out(spark, out_dir, "adhoc-report")
+    found = view_tables(report_inputs(spark, data_dir), FL.adhoc_view(spark, **filters))
+    sinks.write_bundle(spark, [replace(t, frame=t.frame.drop("view_id")) for t in found], out)
+    return sinks.from_headers(spark.read.parquet(sinks.table_path(out, 3, "Billing Summary")), "billing_summary")
 
 
 # ------------------------------------------------------------------ container side
@@ -304,9 +345,10 @@ def billing_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = materialize(X.typed_lines(decoded), f"{out}/_work/lines")
     listing = S.normalize_shipments(tables.listing_sheets(spark, data_dir))
     first = materialize(L.keep_first(listing, "shipment_job"), f"{out}/_work/first")
-    enriched = materialize(B.enrich_billing(lines, first), f"{out}/_work/enriched")
-    r = ReportInputs(lines, first, enriched)
-    unmatched = enriched.where(F.col("shipment_job").isNull()).agg(F.count(F.lit(1)).alias("unmatched_lines"))
+    r = ReportInputs(lines, first)
+    billed = lines.groupBy("job").agg(F.count(F.lit(1)).alias("lines"))
+    unmatched = billed.join(first, billed["job"] == first["shipment_job"], "left_anti").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("unmatched_lines"))
     unmatched.write.mode("overwrite").parquet(f"{out}/_unmatched")
     write_billing_bundle(r, out)
     return spark.read.parquet(sinks.table_path(out, 3, "Billing Summary")).select(

@@ -163,7 +163,7 @@ def test_summaries_from_lines_equal_detail_based(spark, case):
     totals = A.match_totals(lines, shipments)
     values = R.matched_values(totals)
     pairs = [
-        (R.container_summary_from_lines(matched, jc, shipments), R.container_summary(detail, shipments)),
+        (R.container_summary_from_lines(matched, R.matched_values(totals), jc, shipments), R.container_summary(detail, shipments)),
         (R.charge_code_summary_from_lines(values, jc), R.charge_code_summary(detail)),
         (R.job_cost_summary_from_lines(values, jc, shipments), R.job_cost_summary(detail, shipments)),
         (R.spend_by_from_lines(values, jc, ["consignor"]), R.consignor_summary(detail)),

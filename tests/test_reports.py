@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from cargoledger.operators import listing as L
+from cargoledger.plans import billing_report as BR
 from cargoledger.plans import dimension as D
 from cargoledger.plans import reports as RP
 from cargoledger.sources import sinks, tables
@@ -72,13 +74,25 @@ def test_saved_view_bundles(spark, sf0001, tmp_path):
     manifest = RP.saved_view_reports(spark, sf0001, out).collect()
     views = tables.report_views(spark, sf0001)
     assert len(manifest) == views.count() * len(RP.BILLING_TABLES)
-    written = {
-        position: spark.read.parquet(sinks.table_path(out, position, name)).groupBy("view_id").count().collect()
-        for position, name in enumerate(RP.BILLING_TABLES, start=1)
-    }
-    for r in manifest:
-        counts = {w["view_id"]: w["count"] for w in written[r["position"]]}
-        assert counts.get(r["view_id"], 0) == r["rows"]
+    rows = {(r["view_id"], r["position"]): r["rows"] for r in manifest}
+
+    def read(view: int, position: int):
+        return spark.read.parquet(sinks.table_path(f"{out}/view_id={view}", position, RP.BILLING_TABLES[position - 1]))
+
+    # A view that keeps nothing still has five tables, its metrics zero; another one has the jobs worked out here.
+    report = {r["shipment_job"]: r for r in BR.billing_summary(spark, sf0001).collect()}
+    kept = defaultdict(set)
+    for r in BR.cross_filter(spark, sf0001).collect():
+        kept[r["view_id"]].add(r["shipment_job"])
+    empty = next(v["view_id"] for v in views.collect() if v["view_id"] not in kept)
+    assert [read(empty, p).count() for p in range(1, 6)] == [0, 0, 0, 0, 5] == [rows[empty, p] for p in range(1, 6)]
+    assert {r["Value"] for r in read(empty, 5).collect()} == {0}
+    some = min((v for v in kept if len(kept[v]) < len(report)), key=lambda v: (-len(kept[v]), v))
+    assert [read(some, p).count() for p in range(1, 6)] == [rows[some, p] for p in range(1, 6)]
+    assert {r["Shipment Job"] for r in read(some, 1).collect()} == kept[some]
+    billed = {r["metric"]: r["value"] for r in read(some, 5).where("`Section No` = 1").selectExpr("Label metric", "Value value").collect()}
+    assert billed["Total Shipments"] == len(kept[some])
+    assert billed["Total Billed (AUD)"] == sum(report[job]["local_total"] for job in kept[some])
     # A view without filters keeps every report job: its detail equals the unfiltered one.
     open_views = [v["view_id"] for v in views.collect()
                   if not any(v[c] for c in ("suppliers", "loading_ports", "destination_ports", "incoterms",
@@ -86,5 +100,15 @@ def test_saved_view_bundles(spark, sf0001, tmp_path):
     if open_views:
         full = RP.billing_report_bundle(spark, sf0001, str(tmp_path / "full")).collect()
         detail_rows = {r["table_name"]: r["rows"] for r in full}["Billing Detail"]
-        rows = {(r["view_id"], r["position"]): r["rows"] for r in manifest}
         assert rows[(open_views[0], 1)] == detail_rows
+
+
+def test_adhoc_report(spark, sf0001, tmp_path):
+    jobs = [r for r in BR.report_inputs(spark, sf0001).jobs.where("in_report").collect()]
+    want = {r["shipment_job"] for r in jobs if r["mode"] == "FCL"}
+    out = str(tmp_path / "fcl")
+    assert {r["shipment_job"] for r in RP.adhoc_report_export(spark, sf0001, out, {"modes": ["FCL"]}).collect()} == want
+    assert [r["table_name"] for r in spark.read.parquet(f"{out}/_manifest").orderBy("position").collect()] == list(RP.BILLING_TABLES)
+    nothing = str(tmp_path / "nothing")
+    assert RP.adhoc_report_export(spark, sf0001, nothing, {"suppliers": ["no such supplier"]}).count() == 0
+    assert [r["rows"] for r in spark.read.parquet(f"{nothing}/_manifest").orderBy("position").collect()] == [0, 0, 0, 0, 5]
