@@ -4,11 +4,11 @@ A classifier trained on labelled texts gives each document a probability for eve
 domain, so a document can count for several.  Then each gets a rate, the expected number
 of its copies in the mix, such that the expected tokens per domain meet the targets.
 
-Rates solve a nonnegative least-squares problem by projected gradient steps from one copy
-each.  Distances between totals are measured so that one step would solve the problem if
-no further rate hit zero; a few rounds settle which do.  A step changes a rate
-by an amount that depends on the document's probabilities alone, so the steps taken so
-far are all that a task needs to work out any rate.  A round sums one number per domain.
+Of all rates that meet the targets, those nearest to one copy each are taken, by least
+squares over the tokens.  Such a rate is one less a weighted sum of the document's
+probabilities, or zero where that is negative, so one weight per domain is all that a task
+needs to work out any rate.  Newton's method finds the weights; a round over the documents
+tries several lengths of a step at once and sums a few numbers for each.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from cargoledger.sources.tables import read_table
 BUCKETS = 1 << 15
 #: Shares of tokens wanted from texts of each kind.
 TARGETS = {"good": 0.90, "good toxic": 0.02, "poor": 0.07, "poor toxic": 0.01}
+#: Lengths of a Newton step that are tried; the best is taken, and none when no length helps.
+LENGTHS = np.array([0, *(4 * 0.5 ** np.arange(14))])
 
 
 def scaled(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -81,50 +83,61 @@ def domain_chances(text: Column, weights: np.ndarray) -> Column:
 
 def rates(shares: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     """Rates after the steps: one copy each at first, never below none."""
-    found = np.ones(len(shares))
-    for step in steps:
-        found = np.maximum(found - shares @ step, 0)
-    return found
+    return np.maximum(1 - shares @ np.sum([np.zeros(shares.shape[1]), *steps], axis=0), 0)
 
 
 def rows_of(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(known: DataFrame, targets: np.ndarray, close: float = 1e-3, most_steps: int = 30) -> list[np.ndarray]:
-    """Gradient steps until every domain's expected tokens are within ``close`` of all target tokens.
+def fit_rates(known: DataFrame, targets: np.ndarray, close: float = 1e-3) -> list[np.ndarray]:
+    """Steps to rates whose expected tokens of every domain are within ``close`` of all target tokens.
 
-    known: n_tokens, chances.  Targets that no nonnegative rates can meet are approached
-    in ``most_steps`` steps.
+    known: n_tokens, chances.  What is made small is the distance from one copy each, plus the
+    squared gap to the targets over twice the ``slack``.  Less slack brings the targets nearer
+    for more copies of fewer documents.  It is cut to a tenth until the targets are met, or,
+    if no nonnegative rates can meet them, until that brings them no nearer by ``close``.
     """
-    width = len(targets)
+    width, whole = len(targets), targets.sum()
+    aims = targets / whole
+
+    def measure(tried: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row of weights: half the squared rates, tokens per domain, and products of chances where rates aren't zero."""
+        size = 1 + width + width * width
 
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
-        """Expected tokens per domain, then the products of chances weighted by tokens, where rates aren't zero."""
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(width + width * width)
+            sums = np.zeros((len(tried), size))
             for batch in batches:
                 tokens, shares = batch.column(0).to_numpy(), rows_of(batch.column(1), width)
-                now = rates(shares, steps)
-                sums[:width] += (tokens * now) @ shares
-                sums[width:] += (((tokens * (now > 0))[:, None] * shares).T @ shares).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
+                products = (shares[:, :, None] * shares[:, None, :]).reshape(len(shares), -1)
+                for row, weights in zip(sums, tried, strict=True):
+                    now = rates(shares, [weights])
+                    row += np.concatenate([[tokens @ now**2 / 2], (tokens * now) @ shares, (tokens * (now > 0)) @ products])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "value"])
 
         summed = known.select("n_tokens", "chances").mapInArrow(add_up, "place long, value double").groupBy("place").agg(F.sum("value"))
-        out = np.zeros(width + width * width)
+        out = np.zeros(len(tried) * size)
         for place, value in summed.collect():
-            out[place] = value
-        return out
-
-    steps: list[np.ndarray] = []
-    while len(steps) < most_steps:
-        sums = totals(steps)
-        gap = sums[:width] - targets
-        if np.abs(gap).max() <= close * targets.sum():
-            break
-        products = sums[width:].reshape(width, width)
-        steps.append(np.linalg.solve(products + 1e-9 * np.trace(products) * np.eye(width), gap))
-    return steps
+            out[place] = value / whole
+        out = out.reshape(-1, size)
+        return out[:, 0], out[:, 1 : 1 + width], out[:, 1 + width :].reshape(-1, width, width)
+
+    steps, at, slack, before = [], np.zeros(width), 1e-2, np.inf
+    _, (totals,), (products,) = measure(at[None])
+    while True:
+        # The sum to make small is convex in the weights; its slope is zero where the gap equals slack times weights.
+        while np.abs(slope := slack * at - (totals - aims)).max() > close / 10:
+            ways = -LENGTHS[:, None] * np.linalg.solve(products + slack * np.eye(width), slope)
+            squares, sums, curves = measure(at + ways)
+            best = (squares + (at + ways) @ aims + slack / 2 * ((at + ways) ** 2).sum(1)).argmin()
+            if not LENGTHS[best]:  # as low as rounding lets it get
+                break
+            steps.append(ways[best])
+            at, totals, products = at + ways[best], sums[best], curves[best]
+        gap = np.abs(totals - aims).max()
+        if gap <= close or before - gap < close:
+            return steps
+        before, slack = gap, slack / 10
 
 
 @dataclass

@@ -3,7 +3,8 @@
 import random
 
 import corpus_pipeline
-from cargoledger.llm.mixing import mix, rates
+import numpy as np
+from cargoledger.llm.mixing import TARGETS, fit_rates, mix, rates
 from cargoledger.llm.resampling import kth_largest, resample
 from cargoledger.llm.language_id import language, learn_languages
 from pyspark.sql import functions as F
@@ -64,6 +65,31 @@ def test_mix_meets_its_targets(spark):
     assert list(rates(__import__("numpy").ones((2, 1)), [])) == [1, 1]
 
 
+def fitted(spark, shares, targets):
+    """(rates, largest gap to the targets as a share of all tokens) of documents with these chances."""
+    tokens = np.random.default_rng(2).integers(1, 2000, len(shares))
+    known = spark.createDataFrame([(int(n), [float(x) for x in row]) for n, row in zip(tokens, shares)], "n_tokens long, chances array<double>")
+    found = rates(shares, fit_rates(known, np.array(targets) * tokens.sum()))
+    return found, np.abs((tokens * found) @ shares / tokens.sum() - targets).max()
+
+
+def test_mix_of_unsure_chances(spark):
+    rng = np.random.default_rng(1)
+    found, gap = fitted(spark, rng.dirichlet([0.3, 0.05, 0.3, 0.05], 3000), list(TARGETS.values()))
+    assert gap <= 1e-3 and (found > 0).mean() > 0.3 and found.max() < 5
+    assert fitted(spark, rng.dirichlet([5, 1, 4, 1], 3000), list(TARGETS.values()))[1] < 0.03
+
+
+def test_targets_out_of_reach_are_approached(spark):
+    first = np.random.default_rng(3).uniform(0.1, 0.6, 2000)
+    first[:20] = 0.6
+    found, gap = fitted(spark, np.stack([first, 1 - first], 1), [0.9, 0.1])
+    # The nearest totals have a share of 0.6 and lie at a right angle to what is missing.
+    nearest = np.array([0.6, 0.4]) * (0.9 * 0.6 + 0.1 * 0.4) / (0.6**2 + 0.4**2)
+    assert abs(gap - np.abs(nearest - [0.9, 0.1]).max()) < 0.01
+    assert (found >= 0).all()
+
+
 def test_resampling_prefers_good_texts(spark):
     rng = random.Random(7)
     docs = [(i, prose(rng, "xx" if i % 4 else "yy", 80)) for i in range(400)]
