@@ -5,7 +5,11 @@ number turn into typed placeholders, other words into lower case.  Every window
 template tokens of a document is looked up among those of the benchmark.  A document is
 reported for an item when it holds at least 80 % of the item's windows and what fills the
 placeholders is consistent: a filler of the item always became the same filler in the
-document, as when a question is asked again with new figures.
+copy, as when a question is asked again with new figures.
+
+Matches at one distance between their places in document and item belong to one copy.
+Each such copy is judged by itself, and so is the whole that the document's copies make up
+together, for items that are quoted in pieces; one of them has to pass.
 
 A bitmap of fixed size, made from the benchmark, lets tasks discard nearly all windows of
 the documents before the join.  It only saves work: with a larger benchmark more windows
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargoledger.llm import text as tx
@@ -99,6 +103,27 @@ def windows(key: str, bitmap: np.ndarray | None = None):
     return cut
 
 
+def consistency(slots: Column) -> Column:
+    """struct(steady, changed) of pairs of fillers (was, now).
+
+    steady: mean of 1 / number of fillers that one of the item became; changed: share of
+    the item's fillers that never stayed.  Without any it is 1 and 0.
+    """
+    @F.arrow_udf("struct<steady: double, changed: double>")
+    def judge(column: pa.Array) -> pa.Array:
+        pairs, rows = column.flatten(), np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+        triples = np.unique(np.stack([rows, *(pairs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))], 1).astype(np.int64), axis=0)
+        new = np.ones(len(triples), bool)
+        new[1:] = (triples[1:, :2] != triples[:-1, :2]).any(1)
+        filler, row = np.cumsum(new) - 1, triples[new, 0]
+        ways, same = np.bincount(filler), np.bincount(filler, triples[:, 1] == triples[:, 2])
+        count = np.bincount(row, minlength=len(column))
+        steady, changed = (np.bincount(row, x, len(column)) / np.maximum(count, 1) for x in (1 / ways, 1 - same))
+        return pa.StructArray.from_arrays([pa.array(np.where(count, steady, 1.0)), pa.array(changed)], ["steady", "changed"])
+
+    return judge(slots)
+
+
 def quoted_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, item_id, coverage, changed) for each item that a document quotes.
 
@@ -116,17 +141,26 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.mapInArrow(windows("doc_id", bitmap), f"doc_id long, {columns}").withColumnsRenamed({"place": "at", "fillers": "now"})
-    met = found.join(items, "template")
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    covered = met.groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("met")).join(sizes, "item_id")
-    covered = covered.where(F.col("met") >= least * F.col("windows"))
-
-    slots = met.select("doc_id", "item_id", F.explode(F.arrays_zip(F.col("fillers").alias("was"), F.col("now").alias("now"))).alias("slot"))
-    slots = slots.select("doc_id", "item_id", "slot.was", "slot.now").distinct()
-    slots = slots.groupBy("doc_id", "item_id", "was").agg(F.count("*").alias("ways"), F.max((F.col("now") == F.col("was")).cast("int")).alias("same"))
-    slots = slots.groupBy("doc_id", "item_id").agg(F.avg(1 / F.col("ways")).alias("steady"), F.avg(1 - F.col("same")).alias("changed"))
-    judged = covered.join(slots, ["doc_id", "item_id"], "left").where(F.coalesce("steady", F.lit(1.0)) >= least)
-    return judged.select("doc_id", "item_id", (F.col("met") / F.col("windows")).alias("coverage"), F.coalesce("changed", F.lit(0.0)).alias("changed"))
+    slots = F.arrays_zip(F.col("fillers").alias("was"), F.col("now").alias("now"))
+    met = found.join(items, "template").join(F.broadcast(sizes), "item_id")
+    met = met.select("doc_id", "item_id", "windows", "place", (F.col("at") - F.col("place")).alias("shift"), slots.alias("slots"))
+    pair, enough = ["doc_id", "item_id", "windows"], F.col("met") >= least * F.col("windows")
+    met = met.withColumn("met", F.size(F.collect_set("place").over(Window.partitionBy(*pair)))).where(enough).drop("met")
+
+    # Lists hold one match for each window of the item at most, however long the document is.
+    copies = met.groupBy(*pair, "shift", "place").agg(F.first("slots").alias("slots")).groupBy(*pair, "shift")
+    copies = copies.agg(F.count("*").alias("met"), F.collect_list(F.struct("place", "slots")).alias("matches"))
+    copies = copies.withColumn("fit", consistency(F.flatten("matches.slots")))
+    steady = F.col("fit.steady") >= least
+    quote = F.when(enough & steady, F.struct(F.col("met") / F.col("windows"), -F.col("fit.changed")).cast("struct<coverage: double, kept: double>"))
+    copies = copies.select(*pair, F.struct(steady, "met", "shift").alias("rank"), quote.alias("alone"), F.explode("matches").alias("match"))
+    # Together: each window from the copy that is consistent and holds most of the item.
+    together = copies.groupBy(*pair, "match.place").agg(F.max_by("match.slots", "rank").alias("slots"), F.max("alone").alias("alone"))
+    together = together.groupBy(*pair).agg(F.count("*").alias("met"), F.flatten(F.collect_list("slots")).alias("slots"), F.max("alone").alias("alone"))
+    together = together.withColumn("fit", consistency(F.col("slots")))
+    best = together.select("doc_id", "item_id", F.greatest("alone", quote).alias("best")).where("best is not null")
+    return best.select("doc_id", "item_id", "best.coverage", (0 - F.col("best.kept")).alias("changed"))
 
 
 def benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

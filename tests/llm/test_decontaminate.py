@@ -29,6 +29,16 @@ def test_inconsistent_fillers_are_no_quote(spark):
     assert [r.doc_id for r in quoted_items(docs, items).collect()] == [2]
 
 
+def test_copies_are_judged_one_by_one(spark):
+    trains = ("A train travels 60 miles in 2 hours. Another train travels 80 miles in 3 hours. A third train travels 95 miles in 4 hours. "
+              "Which train travels most miles in an hour")
+    docs = [(1, f"here it is: {trains}"), (2, f"{ITEM}. {AGAIN}."), (3, f"{AGAIN}. {MIXED_UP}. {ITEM}."), (4, ITEM[:75] + " and now a word from our sponsor" + ITEM[75:] + ". " + AGAIN)]
+    items = spark.createDataFrame([(1, trains), (2, ITEM)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.coverage, r.changed) for r in quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert set(got) == {(1, 1), (2, 2), (3, 2), (4, 2)}
+    assert got[1, 1] == got[2, 2] == got[3, 2] == (1.0, 0.0)
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert quoted_items(docs, items).collect() == []
