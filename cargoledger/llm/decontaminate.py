@@ -11,6 +11,9 @@ Matches at one distance between their places in document and item belong to one
 Each such copy is judged by itself, and so is the whole that the document's copies make up
 together, for items that are quoted in pieces; one of them has to pass.
 
+An item without such a window, being short or mostly figures, is found where all its tokens
+stand in a row unchanged.  Scripts without spaces between words are read by characters.
+
 A bitmap of fixed size, made from the benchmark, lets tasks discard nearly all windows of
 the documents before the join.  It only saves work: with a larger benchmark more windows
 pass, and the join still decides.
@@ -44,6 +47,10 @@ CAPITALS = np.isin(np.arange(256), np.arange(65, 91))
 IN_TOKEN = DIGITS | np.isin(tx.LOWER, np.arange(97, 123)) | (np.arange(256) >= 128)
 POINTS = np.isin(np.arange(256), list(b".,"))
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?:\n"))
+#: First two bytes of characters in scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+SPACELESS = np.zeros(1 << 16, bool)
+for low, high in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+    SPACELESS[low : high + 1] = True
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
 
@@ -52,6 +59,26 @@ def unit_hashes() -> np.ndarray:
     return np.sort(tx.word_hashes(data, offsets)[0])
 
 
+def split_characters(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the tokens, with each character of a script without spaces as a token of its own."""
+    lead = np.flatnonzero(data[:-1] >= 0xE0)
+    lead = lead[SPACELESS[data[lead].astype(int) << 8 | data[lead + 1]]]
+    if not len(lead):
+        return starts, ends
+    cuts = np.union1d(lead, lead + np.where(data[lead] >= 0xF0, 4, 3))
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    cuts = cuts[inside[cuts] & inside[cuts - 1]]
+    return np.union1d(starts, cuts), np.union1d(ends, cuts)
+
+
+def sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` words in a row."""
+    up, down = tx.powers(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return tx.pair_hash((sums[size:] - sums[:-size]) * down[: max(0, len(words) - size + 1)], np.uint64(size))
+
+
 def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(template token, word itself, is it a placeholder, index of each text's first token)."""
     inside = IN_TOKEN[data]
@@ -59,6 +86,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     points = np.flatnonzero(POINTS[data[1:-1]]) + 1 if len(data) > 2 else np.zeros(0, int)
     inside[points[DIGITS[data[points - 1]] & DIGITS[data[points + 1]]]] = True
     starts, ends = tx.word_bounds(inside.view(np.uint8), offsets, np.arange(256) == 1)
+    starts, ends = split_characters(data, inside, starts, ends)
     words = tx.span_hashes(data, starts, ends)
     first = np.searchsorted(starts, offsets)
     stops = np.zeros(len(data) + 1, np.int32)
@@ -75,8 +103,17 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], words), words, number | unit | name, first
 
 
-def windows(key: str, bitmap: np.ndarray | None = None):
-    """A function for mapInArrow: (key, text) to rows (key, place, template, fillers), those in the bitmap if there is one."""
+def windows(key: str, bitmap: np.ndarray | None = None, sizes: tuple[int, ...] = ()):
+    """A function for mapInArrow: (key, text) to rows (key, place, size, template, fillers).
+
+    Without a bitmap, a text that has no window gives all its tokens as one sequence; size is
+    their number, and 0 for windows.  With one, the rows are windows and sequences of
+    ``sizes`` tokens that are in it.
+    """
+    def known(hashes: np.ndarray) -> np.ndarray:
+        spots = hashes & np.uint64(BITS - 1)
+        return (bitmap[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, _, data, offsets in tx.pieces(batch.column(1)):
@@ -90,16 +127,31 @@ def windows(key: str, bitmap: np.ndarray | None = None):
                 for k in range(1, WINDOW):  # windows that reach into the next text
                     good[(at := first[1:-1] - k)[(at >= 0) & (at < n)]] = False
                 if bitmap is not None:
-                    spots = rolled & np.uint64(BITS - 1)
-                    good &= (bitmap[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    good &= known(rolled)
                 at = np.flatnonzero(good)
                 text = np.searchsorted(first, at, "right") - 1
                 near = at[:, None] + np.arange(WINDOW)
                 filled = slots[near] if len(at) else np.zeros((0, WINDOW), bool)
-                fillers = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(filled.sum(1))]).astype(np.int32), pa.array(words[near[filled]].view(np.int64)))
+                # (place in the piece, text, size, hash) of windows, then of sequences
+                rows = [(at, text, np.zeros(len(at), int), rolled[at])]
+                lengths = np.diff(first)
+                if bitmap is None:
+                    short = np.setdiff1d(np.flatnonzero(lengths), text)
+                    rows += [(first[[t]], np.array([t]), lengths[[t]], sequences(words[first[t] : first[t + 1]], int(lengths[t]))) for t in short]
+                for size in sizes:
+                    if size <= len(words):
+                        hashes = sequences(words, size)
+                        at = np.flatnonzero(known(hashes))
+                        text = np.searchsorted(first, at, "right") - 1
+                        whole = at + size <= first[text + 1]
+                        rows.append((at[whole], text[whole], np.full(whole.sum(), size), hashes[at[whole]]))
+                at, text, size, hashes = (np.concatenate(x) for x in zip(*rows, strict=True))
+                ends = np.full(len(at) + 1, filled.sum(), np.int32)
+                ends[: len(filled) + 1] = np.concatenate([[0], np.cumsum(filled.sum(1))])
+                fillers = pa.ListArray.from_arrays(ends, pa.array(words[near[filled]].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(low + text)), pa.array(at - first[text]), pa.array(rolled[at].view(np.int64)), fillers],
-                    [key, "place", "template", "fillers"])
+                    [batch.column(0).take(pa.array(low + text)), pa.array(at - first[text]), pa.array(size.astype(np.int64)), pa.array(hashes.view(np.int64)), fillers],
+                    [key, "place", "size", "template", "fillers"])
     return cut
 
 
@@ -129,21 +181,21 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
 
     docs: doc_id, text; benchmark: item_id, text.  coverage: share of the item's windows
     found; changed: share of its placeholders filled otherwise, 0 for a plain copy.  Null
-    and empty texts quote nothing.  Items too short for a window can't be found.
+    and empty texts quote nothing, and an item without any letter or digit can't be found.
     """
-    columns = "place long, template long, fillers array<long>"
+    columns = "place long, size long, template long, fillers array<long>"
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     items = items.mapInArrow(windows("item_id"), f"item_id long, {columns}")
-    spots = items.select(F.col("template").bitwiseAND(BITS - 1).alias("spot")).distinct().toArrow().column(0).to_numpy()
+    spots, lengths = (x.to_numpy() for x in items.select(F.col("template").bitwiseAND(BITS - 1).alias("spot"), "size").distinct().toArrow().columns)
     bits = np.zeros(BITS, bool)
     bits[spots] = True
     bitmap = np.packbits(bits, bitorder="little")
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = docs.mapInArrow(windows("doc_id", bitmap), f"doc_id long, {columns}").withColumnsRenamed({"place": "at", "fillers": "now"})
+    found = docs.mapInArrow(windows("doc_id", bitmap, tuple(np.unique(lengths[lengths > 0]).tolist())), f"doc_id long, {columns}").withColumnsRenamed({"place": "at", "fillers": "now"})
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
     slots = F.arrays_zip(F.col("fillers").alias("was"), F.col("now").alias("now"))
-    met = found.join(items, "template").join(F.broadcast(sizes), "item_id")
+    met = found.join(items, ["template", "size"]).join(F.broadcast(sizes), "item_id")
     met = met.select("doc_id", "item_id", "windows", "place", (F.col("at") - F.col("place")).alias("shift"), slots.alias("slots"))
     pair, enough = ["doc_id", "item_id", "windows"], F.col("met") >= least * F.col("windows")
     met = met.withColumn("met", F.size(F.collect_set("place").over(Window.partitionBy(*pair)))).where(enough).drop("met")

@@ -39,6 +39,14 @@ def test_copies_are_judged_one_by_one(spark):
     assert got[1, 1] == got[2, 2] == got[3, 2] == (1.0, 0.0)
 
 
+def test_items_without_windows_are_found_whole(spark):
+    texts = ["Compute 12 + 7 * 3 - 4.", "静かな湖のほとりに立つ古い家には誰が住んでいますか", "ใครอาศัยอยู่ในบ้านเก่าริมทะเลสาบ", "Name two rivers"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [(i, f"Before it, {t} and after") for i, t in enumerate(texts)] + [(4, "問題。" + texts[1] + "答えは次のページ"), (5, "Compute 12 + 7 * 3 - 5."), (6, "Name two"), (7, "rivers"), (8, "静かな家")]
+    got = {(r.doc_id, r.item_id, r.coverage) for r in quoted_items(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), items).collect()}
+    assert got == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 1, 1.0)}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert quoted_items(docs, items).collect() == []
