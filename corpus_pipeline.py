@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger.llm.decontaminate import quoted_items
-from cargoledger.llm.language_id import UNDETERMINED, language, learn_languages
+from cargoledger.llm.language_id import language, learn_languages
 from cargoledger.llm.mixing import TARGETS, domain_chances, label_domains, learn_mix
 from cargoledger.llm.near_dedup import near_copies
 from cargoledger.llm.secret_scan import learn_secrets, secrets
 from cargoledger.session import scratch_path
 from cargoledger.sources.tables import read_table
 
+LEAST_SCORE = 0.5
+
 
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """Documents whose doc_id isn't in ``gone``; those without an id stay.
@@ -31,8 +33,16 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter."""
-    return docs.where(language(F.col("text"), learn_languages(docs))["lang"] != UNDETERMINED)
+    """Drop documents whose language can't be told.
+
+    These are null texts, those without a letter, and those whose likeliest language is less
+    probable than all others together.  When no document names its language, nothing can be
+    learned about languages, and every text with a letter stays.
+    """
+    net = learn_languages(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language(F.col("text"), net)["score"] >= LEAST_SCORE)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,6 +44,20 @@ def test_pipeline(spark, tmp_path):
     assert all(r.rate >= 0 for r in got)
 
 
+def test_texts_stay_when_no_language_is_given(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "lora mira", None), (2, "12 !?", None), (3, None, None), (4, "é", None), (5, "\n日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 4, 5}
+
+
+def test_texts_between_languages_are_dropped(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [(i, " ".join(rng.choices(["lora", "mira", "quano"], k=30)), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 40)]
+    texts += [(200 + i, prose(rng, "yy", 30), "vv") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()}
+    assert set(range(200, 240)) <= kept and len(kept) < 140
+
+
 def test_stages_on_an_empty_table(spark, tmp_path):
     tables(spark, str(tmp_path))
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").where("false")
