@@ -34,6 +34,7 @@ from cargoledger.sources.tables import read_table
 
 END = np.uint64(0x5EED_0F_7E87)
 BLOBS = "share int, keys binary, counts binary"
+LEAST_CUT = 0.1
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +93,14 @@ def gathered(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[in
 
 
 def discounts(tally: np.ndarray) -> np.ndarray:
-    """What to take off counts 0, 1, 2 and 3 or more; tally: how many keys have count 1, 2, 3 and 4."""
+    """What to take off counts 0, 1, 2 and 3 or more; tally: how many keys have count 1, 2, 3 and 4.
+
+    Never less than ``LEAST_CUT``: where repeated texts leave few keys with low counts, the estimates fall to 0,
+    and nothing would be left for what wasn't seen.
+    """
     n1, n2, n3, n4 = np.maximum(tally, 1).astype(float)
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.99, 1.99, 2.99])
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, *[LEAST_CUT] * 3], [0, 0.99, 1.99, 2.99])
 
 
 def tally(counts: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def known_data(text: str) -> list[Found]:
     if not DIGIT.search(text):
         return found
     for m in ADDRESS.finditer(text):
-        if "." in m[0] and all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if "." in m[0] and all(len(x) <= 3 and int(x or 0) <= 255 for x in (y.lstrip("0") for y in m[0].split("."))):
             found.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

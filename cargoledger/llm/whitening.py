@@ -109,7 +109,7 @@ class Whitening:
 
 def usable(vector: str, size: int | None = None) -> Column:
     """Is the vector not null or empty, of the given size, and are its entries finite?"""
-    fine = F.expr(f"size({vector}) > 0 and forall({vector}, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    fine = F.expr(f"size({vector}) > 0 and forall({vector}, x -> abs(x) < double('infinity'))")  # neither null nor NaN is
     return F.coalesce(fine if size is None else fine & (F.size(vector) == size), F.lit(False))
 
 

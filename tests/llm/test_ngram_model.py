@@ -22,7 +22,7 @@ def cuts(counts):
     n = [max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4)]
     y = n[0] / (n[0] + 2 * n[1])
     raw = [0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]]
-    return [min(max(r, 0), top) for r, top in zip(raw, (0, 0.99, 1.99, 2.99), strict=True)]
+    return [min(max(r, low), top) for r, low, top in zip(raw, (0, 0.1, 0.1, 0.1), (0, 0.99, 1.99, 2.99), strict=True)]
 
 
 def plain_model(texts):
@@ -66,6 +66,14 @@ def test_scores_equal_the_plain_model(spark):
         assert math.isclose(r.s.base, want, rel_tol=1e-9)
 
 
+def test_repeated_texts_leave_room_for_unseen_pairs(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["alpha beta", "gamma delta", "beta gamma alpha"] * 4)], "doc_id long, text string")
+    model = ng.count_pairs(docs)
+    got = spark.createDataFrame([("alpha gamma",), ("new",), ("alpha beta",)], "text string").select(ng.log_likelihood(F.col("text"), model).alias("s")).collect()
+    assert all(math.isfinite(r.s.score) and r.s.score < 0 for r in got)
+    assert got[2].s.score > got[0].s.score
+
+
 def test_no_text_at_all(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = ng.count_pairs(empty)

@@ -14,7 +14,8 @@ from cargoledger.llm import crf, personal_data, secret_scan
 
 KEY, TOKEN = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
 TEXTS = [None, "", f'é token = "{TOKEN}" and {KEY}.', "password=short", "PassWord: 'abcdefghijklmnop'", "a" * 30000, "9" * 30000, "deadbeef" * 2 + " AKIA12",
-         "mail bob.1@mail.example.com, a@b@c.de x@y", "10.0.0.255 1.2.3.4.5.6.7.8 300.1.1.1 1.2.3", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 010-9999 +12 3", "@" * 5000]
+         "mail bob.1@mail.example.com, a@b@c.de x@y", "10.0.0.255 1.2.3.4.5.6.7.8 300.1.1.1 1.2.3",
+         "1.2.3." + "0" * 5000 + " 1.2.3." + "0" * 5000 + "7", "4111 1111 1111 1111 and 4111111111111112", "+1 (555) 010-9999 +12 3", "@" * 5000]
 
 
 def plain_secrets(text):
@@ -28,7 +29,7 @@ def plain_secrets(text):
 def plain_data(text):
     text = text if len(text) < 20000 else ""  # the plain patterns take squared time there
     found = [(0, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
-    found += [(1, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x) <= 255 for x in m[0].split("."))]
+    found += [(1, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x.lstrip("0") or 0) <= 255 for x in m[0].split("."))]
     for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
         digits = re.sub("[^0-9]", "", m[0])
         total = sum(int(d) if i % 2 == 0 else (2 * int(d) - 9 if int(d) > 4 else 2 * int(d)) for i, d in enumerate(digits[::-1]))
