@@ -1,45 +1,28 @@
 """A stored shipment dimension, upserted batch by batch as listing files arrive.
 
-The table holds one row per shipment job, hash-bucketed on the job and
-partitioned by bucket.  A batch only rewrites the buckets its jobs fall in: the
-stored rows of those buckets (found by partition pruning) are combined with the
-batch, reduced to the earliest (source_file, source_row) per job, staged in the
-shared checkpoint folder and written back with dynamic partition overwrite.
-Replaying a batch yields the same rows, and after every file has arrived the
-table equals the first-row-per-job listing whatever the arrival order.
+The table holds the earliest listing row, by (source_file, source_row), of each shipment job.  A
+batch adds its own first rows as a piece of a ``PieceStore``; the first of a job's stored rows is the one that
+counts, so nothing is looked up or rewritten for a batch.  Replaying one changes nothing, a batch that
+fails leaves the table as it was, and after every file the table equals the first-row-per-job
+listing whatever the order of arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cargoledger.operators import listing as L
-from cargoledger.session import scratch_path, table_exists
+from cargoledger.sources.pieces import PieceStore
 
-BUCKET = "job_bucket"
 
-
-def upsert_listing_batch(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 64) -> None:
+def upsert_listing_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     """Merge raw billing-report listing rows into the stored one-row-per-job table."""
-    clean = L.shipment_listing_clean(batch).withColumn(BUCKET, F.pmod(F.xxhash64("shipment_job"), F.lit(buckets)))
-    merged = clean
-    if table_exists(spark, table_dir):
-        touched = clean.select(BUCKET).distinct()
-        # At most `buckets` rows: safe to broadcast, and it prunes the stored partitions.
-        stored = spark.read.parquet(table_dir).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = stored.select(*clean.columns).unionByName(clean)
-    staged_dir = scratch_path(spark, "dimension-stage")
-    L.keep_first(merged, "shipment_job").write.parquet(staged_dir)
-    (
-        spark.read.parquet(staged_dir)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
+    store = PieceStore(spark, table_dir)
+    rows = L.first_shipments(batch)
+    store.add("shipments", rows)
+    store.fold("shipments", rows.schema, lambda stored: L.keep_first(stored, "shipment_job"))
+    store.commit(store.step + 1)
 
 
 def read_dimension(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop(BUCKET)
+    return L.keep_first(PieceStore(spark, table_dir).table("shipments"), "shipment_job")

@@ -70,9 +70,13 @@ class PieceStore:
             frames.append(frame.select(*schema.names))
         return reduce(DataFrame.union, frames) if frames else self.spark.createDataFrame([], schema)
 
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
-        """All stored rows of a table."""
-        return self._read([p for p in self.pieces if p.table == name], schema)
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """All stored rows of a table, with the columns of ``schema``.  Only a table that has rows can do without one."""
+        pieces = [p for p in self.pieces if p.table == name]
+        if schema is None and not pieces:
+            raise ValueError(f"no {name} are stored under {self.root}")
+        schema = schema or T.StructType([f for f in self.spark.read.parquet(pieces[0].path).schema if f.name != _BUCKET])
+        return self._read(pieces, schema)
 
     def lookup(self, name: str, schema: T.StructType, keys: DataFrame, key: str) -> DataFrame:
         """The stored rows whose ``key`` is in ``keys``, which has one column of that name."""

@@ -1,96 +1,33 @@
 """Track charge lines whose job is not listed yet, with both sides arriving as streams.
 
-Lines and breakdown listing rows arrive in any relative order.  A stateful
-processor keyed by (trimmed job, salt bucket) keeps each job's open lines in
-list state until a listing row for the job arrives; then it closes them.  The
-salt spreads one job's lines over several state keys (listing rows are copied to
-every bucket), so a hot unlisted job does not pile up in one task or state entry.
-Lines whose job can never be listed (NULL, or not shaped like a job reference)
-bypass the state and are open for good.  Nothing is dropped for age: there is no
-watermark and no timeout.
-
-The processor emits events: ``open`` with the whole line, ``close`` with the job.
-They are appended per batch id, and the stored open lines are the opened lines
-whose job has no close event.
+Lines and breakdown listing rows arrive in any relative order.  A shared ``PieceStore`` holds the
+jobs listed so far and the open lines.  Each batch adds the lines whose job isn't listed; lines that a
+later listing row closes no longer count, and are left out for good when pieces are folded, so the table
+doesn't grow with what has been settled.  Nothing is dropped for age.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-
-from cargoledger.functions import columns as C
-from cargoledger.streaming.batches import read_batches, write_batch
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-OPEN, CLOSE = "open", "close"
-
-
-def _event_schema(line_schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("event", T.StringType()),
-            T.StructField("job_key", T.StringType()),
-            T.StructField("salt", T.IntegerType()),
-            *line_schema.fields,
-        ]
-    )
-
-
-class OpenLineTracker(StatefulProcessor):
-    """Per (job, salt): a listed flag and the open lines, as list state."""
-
-    def __init__(self, line_schema: T.StructType):
-        self.line_schema = line_schema
-        self.columns = [f.name for f in line_schema.fields]
+from pyspark.sql.streaming import StreamingQuery
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.listed = handle.getValueState("listed", T.StructType([T.StructField("listed", T.BooleanType())]))
-        self.open = handle.getListState("open", self.line_schema)
+from cargoledger.operators import listing as L
+from cargoledger.sources.pieces import PieceStore
+from cargoledger.streaming.refresh import start_paired_stream, still_waiting
 
-    def handleInputRows(self, key, rows, timerValues):
-        import pandas as pd
+JOB = T.StructType([T.StructField("job", T.StringType())])
 
-        job_key, salt = key
-        listed = self.listed.exists()
-        events = []
-        for pdf in rows:
-            for rec in pdf.to_dict("records"):
-                if rec["row_kind"] == "listing":
-                    if not listed:
-                        listed = True
-                        self.listed.update((True,))
-                        self.open.clear()
-                        events.append({"event": CLOSE, "job_key": job_key, "salt": salt})
-                elif not listed:
-                    line = tuple(None if pd.isna(rec[c]) else rec[c] for c in self.columns)
-                    self.open.appendValue(line)
-                    events.append({"event": OPEN, "job_key": job_key, "salt": salt,
-                                   **dict(zip(self.columns, line))})
-        yield _typed_frame(pd.DataFrame(events, columns=["event", "job_key", "salt", *self.columns]),
-                           self.line_schema)
 
-    def close(self) -> None:
-        pass
-
-
-def _typed_frame(pdf, line_schema: T.StructType):
-    """Give event columns dtypes Arrow can convert even when a column is all missing."""
-    import pandas as pd
-
-    pdf["salt"] = pdf["salt"].astype("Int32")
-    for f in line_schema.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            pdf[f.name] = pd.to_datetime(pdf[f.name])
-        elif isinstance(f.dataType, T.LongType):
-            pdf[f.name] = pdf[f.name].astype("Int64")
-        elif isinstance(f.dataType, T.IntegerType):
-            pdf[f.name] = pdf[f.name].astype("Int32")
-        elif isinstance(f.dataType, (T.StringType, T.DecimalType)):
-            pdf[f.name] = pdf[f.name].astype("object")
-    return pdf
+def track(spark: SparkSession, root: str, step: int, lines: DataFrame, listing: DataFrame) -> None:
+    """Bring the charge lines and raw breakdown-listing rows of one step into the store under ``root``."""
+    store = PieceStore(spark, root, before=step)
+    store.add("listed", L.filter_key_strict(listing).select("job").distinct())
+    listed = store.table("listed", JOB).distinct()
+    store.add("waiting", still_waiting(lines, listed))
+    store.fold("listed", JOB, lambda rows: rows.distinct())
+    store.fold("waiting", lines.schema, lambda rows: still_waiting(rows, listed))
+    store.commit(step)
 
 
 def start_open_lines_stream(
@@ -101,63 +38,15 @@ def start_open_lines_stream(
     listing_schema: T.StructType,
     out_dir: str,
     checkpoint_dir: str,
-    buckets: int = 16,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start tracking open lines; results go under ``out_dir`` (see :func:`open_lines`)."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-    def stream(path, schema):
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(path)
-
-    cols = [f.name for f in line_schema.fields]
-    lines = stream(lines_dir, line_schema).withColumn("job_key", C.strict_job_key("job"))
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    listable = lines.where(F.col("job_key").isNotNull()).select(
-        "job_key",
-        F.pmod(row_hash, F.lit(buckets)).cast("int").alias("salt"),
-        F.lit("line").alias("row_kind"),
-        *cols,
-    )
-    listing = (
-        stream(listing_dir, listing_schema)
-        .select(C.strict_job_key("job").alias("job_key"))
-        .where(F.col("job_key").isNotNull())
-        .select(
-            "job_key",
-            F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("salt"),
-            F.lit("listing").alias("row_kind"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in line_schema.fields],
-        )
-    )
-    tracked = listable.unionByName(listing).groupBy("job_key", "salt").transformWithStateInPandas(
-        OpenLineTracker(line_schema),
-        outputStructType=_event_schema(line_schema),
-        outputMode="Append",
-        timeMode="None",
-    )
-    never_listed = lines.where(F.col("job_key").isNull()).select(
-        F.lit(OPEN).alias("event"), "job_key", F.lit(None).cast("int").alias("salt"), *cols
-    )
-    events = tracked.unionByName(never_listed)
-    events_dir = f"{out_dir.rstrip('/')}/events"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, events_dir, batch_id)
-
-    writer = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_paired_stream(spark, lines_dir, line_schema, listing_dir, listing_schema, checkpoint_dir, max_files_per_trigger, available_now,
+                               lambda step, lines, listing: track(spark, out_dir, step, lines, listing))
 
 
 def open_lines(spark: SparkSession, out_dir: str, line_schema: T.StructType) -> DataFrame:
-    """The stored open lines: opened lines whose job has not been closed."""
-    events = read_batches(spark, f"{out_dir.rstrip('/')}/events", _event_schema(line_schema))
-    closed = events.where(F.col("event") == CLOSE).select("job_key").distinct()
-    opened = events.where(F.col("event") == OPEN)
-    return opened.join(closed, "job_key", "left_anti").select(*[f.name for f in line_schema.fields])
\ No newline at end of file
+    """The stored open lines: those whose job isn't listed so far."""
+    store = PieceStore(spark, out_dir)
+    return still_waiting(store.table("waiting", line_schema), store.table("listed", JOB))

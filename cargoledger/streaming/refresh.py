@@ -13,6 +13,8 @@ it no longer counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,8 @@ def _still_valid(detail: DataFrame, replaced: DataFrame) -> DataFrame:
     return detail.join(last, (F.col("job") == F.col("_job")) & (F.col(_STEP) < F.col("_since")), "left_anti")
 
 
-def _still_waiting(lines: DataFrame, listed: DataFrame) -> DataFrame:
+def still_waiting(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Whole lines whose trimmed job isn't in ``listed`` (job); those without a job wait for ever."""
     return lines.join(listed.select(F.col("job").alias("_job")), C.strip("job") == F.col("_job"), "left_anti")
 
 
@@ -71,39 +74,35 @@ def refresh(spark: SparkSession, root: str, step: int, lines: DataFrame, listing
     store.fold("replaced", REPLACED, lambda rows: rows.groupBy("job").agg(F.max("since").alias("since")))
     store.fold("lines", stored_line, lambda rows: rows, _KEY)
     store.fold("detail", detail.schema, lambda rows: _still_valid(rows, store.table("replaced", REPLACED)))
-    store.fold("waiting", lines.schema, lambda rows: _still_waiting(rows, first))
+    store.fold("waiting", lines.schema, lambda rows: still_waiting(rows, first))
     store.commit(step)
 
 
 def current_detail(spark: SparkSession, root: str) -> DataFrame:
     """The charge detail of everything that has arrived, as ``allocate_charges`` gives it."""
     store = PieceStore(spark, root)
-    pieces = [p.path for p in store.pieces if p.table == "detail"]
-    if not pieces:
-        raise ValueError(f"nothing has arrived under {root}")
-    detail = store.table("detail", spark.read.parquet(pieces[0]).schema)
-    return _still_valid(detail, store.table("replaced", REPLACED)).select(*A.DETAIL_COLUMNS)
+    return _still_valid(store.table("detail"), store.table("replaced", REPLACED)).select(*A.DETAIL_COLUMNS)
 
 
 def current_unmatched(spark: SparkSession, root: str, line_schema: T.StructType) -> DataFrame:
     """Whole lines that have arrived and whose job isn't listed so far."""
     store = PieceStore(spark, root)
     jobs = store.table("listing", T.StructType([T.StructField("job", T.StringType())]))
-    return _still_waiting(store.table("waiting", line_schema), jobs).select(*line_schema.names)
+    return still_waiting(store.table("waiting", line_schema), jobs).select(*line_schema.names)
 
 
-def start_detail_refresh(
+def start_paired_stream(
     spark: SparkSession,
     lines_dir: str,
     line_schema: T.StructType,
     listing_dir: str,
     listing_schema: T.StructType,
-    root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = False,
+    max_files_per_trigger: int | None,
+    available_now: bool,
+    take: Callable[[int, DataFrame, DataFrame], None],
 ) -> StreamingQuery:
-    """Start the stream that reads both folders and refreshes the store under ``root`` with each batch."""
+    """Read charge lines and listing rows as one stream; each batch goes to ``take`` (number, lines, listing rows)."""
 
     def arriving(folder: str, schema: T.StructType, side: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -113,10 +112,25 @@ def start_detail_refresh(
         return reader.parquet(folder).select(*[(row if side == x else F.lit(None).cast(s)).alias(x) for x, s in (("line", line_schema), ("listing", listing_schema))])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines, listing = (batch.where(F.col(x).isNotNull()).select(f"{x}.*") for x in ("line", "listing"))
-        refresh(batch.sparkSession, root, batch_id, lines, listing)
+        take(batch_id, *(batch.where(F.col(x).isNotNull()).select(f"{x}.*") for x in ("line", "listing")))
 
     both = arriving(lines_dir, line_schema, "line").union(arriving(listing_dir, listing_schema, "listing"))
     writer = both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def start_detail_refresh(
+    spark: SparkSession,
+    lines_dir: str,
+    line_schema: T.StructType,
+    listing_dir: str,
+    listing_schema: T.StructType,
+    root: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start the stream that reads both folders and refreshes the store under ``root`` with each batch."""
+    return start_paired_stream(spark, lines_dir, line_schema, listing_dir, listing_schema, checkpoint_dir, max_files_per_trigger, available_now,
+                               lambda step, lines, listing: refresh(spark, root, step, lines, listing))

@@ -18,10 +18,10 @@ def parts(df, n, seed, folder):
     return [df.sparkSession.read.schema(df.schema).parquet(f"{folder}/part={k}") for k in range(n)]
 
 
-def test_any_order_replay_and_failure(spark, odd_dir, tmp_path, monkeypatch):
+def test_any_order_replay_and_failure(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(pieces, "FAN", 2)
-    monkeypatch.setattr(pieces, "BUCKET_ROWS", 1500)
-    lines, listing = tables.charge_lines(spark, odd_dir), tables.container_listing(spark, odd_dir)
+    monkeypatch.setattr(pieces, "BUCKET_ROWS", 300)
+    lines, listing = tables.charge_lines(spark, sf0001), tables.container_listing(spark, sf0001)
     root = str(tmp_path / "store")
     some, rows = parts(lines, 3, 1, str(tmp_path / "lines")), parts(listing, 3, 2, str(tmp_path / "listing"))
     refresh(spark, root, 0, some[0], rows[2])
