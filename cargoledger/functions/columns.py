@@ -62,9 +62,11 @@ def is_unparsed_date(c) -> Column:
 
 
 def plain_decimal(c, precision: int = 38, scale: int = 10) -> Column:
-    """Trimmed text read as a plain decimal number, else NULL ('18,250.50' is NULL)."""
+    """Trimmed text read as a plain decimal number, rounded half to even, else NULL ('18,250.50' is NULL)."""
     t = strip(c)
-    return F.when(t.rlike(_PLAIN_NUMBER), t).try_cast(f"decimal({precision},{scale})")
+    # Casting text rounds half up, so it keeps all the places there is room for.
+    exact = F.when(t.rlike(_PLAIN_NUMBER), t).try_cast(f"decimal(38,{38 - precision + scale})")
+    return F.bround(exact, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def plain_double(c) -> Column:
