@@ -72,9 +72,12 @@ def billing_detail(enriched: DataFrame) -> DataFrame:
     return enriched.select(*DETAIL_COLUMNS)
 
 
-def job_rollup(lines: DataFrame, first: DataFrame) -> DataFrame:
+def job_rollup(lines: DataFrame, first: DataFrame, other_currencies: bool = False) -> DataFrame:
     """One row per listed, billed job: currency totals, line count, report flag and listing context.
 
+    Jobs billed in neither the base nor the secondary currency are in the report only with
+    ``other_currencies``; both their totals are 0.
+
     Lines are aggregated per job first (map-side partial aggregation), and only
     then joined to the listing, one row against one row; no line is ever shuffled
     by job, so a job holding a large share of all lines costs nothing extra.  The
@@ -89,7 +92,7 @@ def job_rollup(lines: DataFrame, first: DataFrame) -> DataFrame:
             C.sum0(F.when(cur == config.SECONDARY_CURRENCY, F.col("total"))).cast(M4).alias("usd"),
             C.sum0("local_total").cast(M4).alias("local_total"),
             F.count(F.lit(1)).alias("lines"),
-            F.bool_or(F.coalesce(cur.isin(config.BASE_CURRENCY, config.SECONDARY_CURRENCY), F.lit(False))).alias(
+            F.bool_or(F.coalesce(cur.isin(config.BASE_CURRENCY, config.SECONDARY_CURRENCY), F.lit(False)) | F.lit(other_currencies)).alias(
                 "in_report"
             ),
         )

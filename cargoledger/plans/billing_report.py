@@ -8,7 +8,7 @@ report tables share.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,14 @@ from cargoledger.sources import tables
 
 @dataclass
 class ReportInputs:
-    """Charge lines, the first listing row per job, and the lines enriched with it."""
+    """Charge lines, the first listing row per job, and the lines enriched with it.
+
+    With ``other_currencies`` the report also holds jobs that were billed in neither of its two currencies.
+    """
 
     lines: DataFrame
     first: DataFrame
+    other_currencies: bool = False
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -32,7 +36,7 @@ class ReportInputs:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return B.job_rollup(self.lines, self.first)
+        return B.job_rollup(self.lines, self.first, self.other_currencies)
 
     @cached_property
     def by_currency(self) -> DataFrame:
@@ -87,8 +91,10 @@ def billing_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.billing_detail(enrich_billing(spark, data_dir))
 
 
-def billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.billing_summary(report_inputs(spark, data_dir).jobs)
+def billing_summary(spark: SparkSession, data_dir: str, include_other_currencies: bool = False) -> DataFrame:
+    """Totals per job billed in the base or the secondary currency, or in any with ``include_other_currencies``."""
+    r = replace(report_inputs(spark, data_dir), other_currencies=include_other_currencies)
+    return B.billing_summary(r.jobs)
 
 
 def supplier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoledger import config
+from cargoledger.functions import columns as C
 from cargoledger.operators import allocation as A
 from cargoledger.operators import billing_report as B
 from cargoledger.operators import container_report as R
@@ -356,6 +357,78 @@ def billing_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _workbooks(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Landed workbooks of one kind, told by how their file names start; each is opened in the task that has it."""
+    return tables.read_table(spark, data_dir, "workbook_files").where(F.col("path").rlike(f"(^|/){kind}_[^/]*$"))
+
+
+def _workbook_lines(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Charge lines of the landed billing workbooks; unreadable ones go to a rejects table with the reason."""
+    decoded = materialize(W.decode_workbooks(_workbooks(spark, data_dir, "billing")), f"{out}/_work/workbooks")
+    W.workbook_rejects(decoded).write.mode("overwrite").parquet(f"{out}/_rejected_workbooks")
+    return W.workbook_lines(decoded)
+
+
+def _write_workbook_report(spark: SparkSession, data_dir: str, lines: DataFrame, out: str) -> DataFrame:
+    """Write the billing report of ``lines`` and the landed listing workbooks, other currencies included.
+
+    Returns the first listing row of each job.
+    """
+    sheets = W.sheet_rows(_workbooks(spark, data_dir, "listing"))
+    sheets = materialize(sheets.withColumn("source_file", F.concat(F.lit(S.LISTING_PREFIX), "source_file")), f"{out}/_work/sheets")
+    first = materialize(L.keep_first(S.normalize_shipments(sheets), "shipment_job"), f"{out}/_work/first")
+    write_billing_bundle(ReportInputs(lines, first, other_currencies=True), out)
+    return first
+
+
+def workbook_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Billing report straight from dropped workbooks, exports and listings alike; returns the billing summary.
+
+    Jobs billed only in other currencies than the report's two are in it, with both totals 0.
+    """
+    out = _out(spark, out_dir, "workbook-report-job")
+    lines = materialize(_workbook_lines(spark, data_dir, out), f"{out}/_work/lines")
+    _write_workbook_report(spark, data_dir, lines, out)
+    return sinks.from_headers(spark.read.parquet(sinks.table_path(out, 3, "Billing Summary")), "billing_summary")
+
+
+def month_end_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both reports from everything dropped at month end, and how they differ for each job.
+
+    Exports may be CSV files or workbooks, listings are workbooks of either layout.  The billing report goes to
+    ``billing`` and the container report to ``containers`` under the output folder.  Returned, and stored as
+    ``_differences``: for each trimmed job its lines, the money billed, and how much of it each report holds.
+    """
+    out = _out(spark, out_dir, "month-end")
+    exports = tables.export_files(spark, data_dir)
+    missing = X.missing_everywhere(exports, also=W.workbook_headers(_workbooks(spark, data_dir, "billing")))
+    if missing:
+        raise X.MissingColumnsError(missing)
+    decoded = materialize(X.decode_exports(exports, "all"), f"{out}/_work/decoded")
+    X.rejects(decoded).write.mode("overwrite").parquet(f"{out}/_rejects")
+    lines = materialize(X.typed_lines(decoded).unionByName(_workbook_lines(spark, data_dir, out)), f"{out}/_work/lines")
+
+    first = _write_workbook_report(spark, data_dir, lines, f"{out}/billing")
+    sheets = W.sheet_rows(_workbooks(spark, data_dir, "breakdown"))
+    sheets = materialize(sheets.withColumn("source_file", F.concat(F.lit(S.BREAKDOWN_PREFIX), "source_file")), f"{out}/_work/sheets")
+    shipments = materialize(S.normalize_container_shipments(sheets), f"{out}/_work/shipments")
+    _, detail, _ = write_container_bundle(lines, shipments, f"{out}/containers")
+
+    # Summed per job as it is written before the join: the billing report matches jobs exactly, padding included.
+    m4 = "decimal(38,4)"
+    billed = lines.groupBy("job").agg(F.count(F.lit(1)).alias("lines"), F.sum("local_total").alias("money"))
+    billed = billed.join(first.select(F.col("shipment_job").alias("listed")), F.col("job") == F.col("listed"), "left")
+    jobs = billed.groupBy(C.strip("job").alias("job")).agg(
+        F.sum("lines").alias("lines"), C.sum0("money").cast(m4).alias("source_local_total"),
+        C.sum0(F.when(F.col("listed").isNotNull(), F.col("money"))).cast(m4).alias("reported_local_total"))
+    allocated = detail.groupBy(F.col("job").alias("_job")).agg(F.sum("allocated_local_total").alias("allocated"))
+    allocated = jobs.join(allocated, F.col("job") == F.col("_job"), "left").withColumn(
+        "allocated_local_total", F.coalesce("allocated", F.lit(0)).cast("decimal(38,2)"))
+    result = allocated.select("job", "lines", "source_local_total", "reported_local_total", "allocated_local_total",
+                              (F.col("reported_local_total") - F.col("allocated_local_total")).cast(m4).alias("difference"))
+    return materialize(result, f"{out}/_differences")
+
+
 def container_breakdown_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Container breakdown from landed exports and raw breakdown sheets, ending in reconciliation.
 
