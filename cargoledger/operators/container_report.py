@@ -521,6 +521,17 @@ def position_totals(matched: DataFrame, job_containers: DataFrame, keys: list |
     )
 
 
+def container_summary_from_positions(positions: DataFrame, shipments: DataFrame) -> DataFrame:
+    """container_summary from position totals per charge code."""
+    per = positions.groupBy("job", "container", "container_size").agg(
+        F.sum("_rows").alias("charge_lines"),
+        F.count_distinct("charge_code").alias("charge_codes"),
+        C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"),
+        C.sum0("_inc").cast("decimal(38,2)").alias("total_inc_tax"),
+    )
+    return per.join(shipments.select("job", *config.CONTEXT_COLUMNS), "job", "left")
+
+
 def container_summary_from_lines(matched: DataFrame, values: DataFrame, job_containers: DataFrame,
                                  shipments: DataFrame) -> DataFrame:
     """container_summary from position totals (no line expansion); ``values`` has each job's charge codes."""

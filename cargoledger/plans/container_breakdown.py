@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cargoledger.operators import allocation as A
 from cargoledger.operators import classify as CL
+from cargoledger.operators import cost_cube
 from cargoledger.operators import graph as G
 from cargoledger.operators import container_report as R
 from cargoledger.operators import listing as L
@@ -200,3 +201,15 @@ def container_size_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_invoices(breakdown_inputs(spark, data_dir).matched)
+
+
+def container_cost_cube(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Container costs by every mix of consignor, lane, ETD month and charge code.
+
+    Stored with a folder for each set of dimensions, ``set=lane+month`` for one, so that one can be read alone.
+    """
+    b, out = breakdown_inputs(spark, data_dir), table_dir or scratch_path(spark, "cost-cube")
+    cube = cost_cube.container_cost_cube(b.values, b.job_containers)
+    named = F.when(F.col("dimensions") == "", "all").otherwise(F.col("dimensions"))
+    cube.withColumn("set", named).repartition("set").write.mode("overwrite").partitionBy("set").parquet(out)
+    return spark.read.parquet(out).drop("set")

@@ -187,62 +187,56 @@ def adhoc_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
 # ------------------------------------------------------------------ container side
 
 
-def container_bundle_tables(detail: DataFrame, shipments: DataFrame, unmatched: DataFrame,
-                            include_detail: bool = True) -> list[sinks.BundleTable]:
-    """The container-breakdown tables over one stored charge detail."""
+def container_summary_tables(totals: DataFrame, positions: DataFrame, shipments: DataFrame) -> list[sinks.BundleTable]:
+    """The report's tables other than the charge detail and the unmatched charges, from two small ones.
+
+    ``totals`` sums the lines of each job and charge code, ``positions`` what they put on each of the job's containers.
+    """
     def largest_first(df: DataFrame, *keys: str) -> DataFrame:
         # Report order: biggest spend first, ties by key (these tables are aggregates).
         return df.orderBy(F.col("total_ex_tax").desc(), *keys)
 
+    values, held = R.matched_values(totals), A.shipment_containers(shipments).select("job", "containers")
+    matrix = R.container_matrix(positions.withColumnRenamed("_ex", R.EX_TAX))
     frames = [
-        ("KPIs", R.container_kpis(detail, shipments, unmatched).orderBy("position"), "kpis"),
-        ("Charge Detail", detail.orderBy("job", "container", "charge_code"), "charge_detail"),
-        ("Container Matrix", R.container_matrix(detail).orderBy("job", "container", "container_size"),
-         "container_matrix"),
-        ("Container Summary", largest_first(R.container_summary(detail, shipments), "job", "container"),
-         "container_summary"),
-        ("Shipment Summary", largest_first(R.job_cost_summary(detail, shipments), "job"), "job_cost_summary"),
-        ("Charge Code Summary", largest_first(R.charge_code_summary(detail), "charge_code"), "charge_code_summary"),
-        ("Consignor Summary", largest_first(R.consignor_summary(detail), "consignor"), "spend_summary"),
-        ("Lane Summary", largest_first(R.lane_summary(detail), "origin", "destination"), "spend_summary"),
-        ("Monthly Summary", R.monthly_summary(detail).orderBy("month_start"), "spend_summary"),
-        ("Unmatched Charges", unmatched, "charge_lines"),
-    ]
-    return [
-        sinks.BundleTable(i + 1, name, df, kind)
-        for i, (name, df, kind) in enumerate(frames)
-        if include_detail or name != "Charge Detail"
+        (1, "KPIs", R.container_kpis_from_lines(totals, held, shipments).orderBy("position"), "kpis"),
+        (3, "Container Matrix", matrix.orderBy("job", "container", "container_size"), "container_matrix"),
+        (4, "Container Summary", largest_first(R.container_summary_from_positions(positions, shipments), "job", "container"), "container_summary"),
+        (5, "Shipment Summary", largest_first(R.job_cost_summary_from_lines(values, held, shipments), "job"), "job_cost_summary"),
+        (6, "Charge Code Summary", largest_first(R.charge_code_summary_from_lines(values, held), "charge_code"), "charge_code_summary"),
+        (7, "Consignor Summary", largest_first(R.spend_by_from_lines(values, held, ["consignor"]), "consignor"), "spend_summary"),
+        (8, "Lane Summary", largest_first(R.spend_by_from_lines(values, held, ["origin", "destination"]), "origin", "destination"), "spend_summary"),
+        (9, "Monthly Summary", R.monthly_summary_from_lines(values, held).orderBy("month_start"), "spend_summary"),
     ]
+    return [sinks.BundleTable(*t) for t in frames]
 
 
 def write_container_bundle(lines: DataFrame, shipments: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the container report; returns (manifest, stored detail, stored unmatched lines).
 
-    Lines are joined to the listing once; the joined lines are kept (memory, then
-    disk) while the sorted charge detail and the unmatched lines are written.
-    Every other table is computed from the stored detail, read back, so the
-    allocation runs exactly once.
+    Lines are joined to the listing once; the joined lines are kept (memory, then disk) while the charge detail,
+    the unmatched lines and the totals that all other tables come from are written.  Nothing but the detail itself
+    is made from lines expanded over containers.  Tables that an earlier run left in the folder don't survive.
     """
     spark = lines.sparkSession
     matched = A.match_lines(lines, shipments).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
-    detail = A.allocate_matched(matched)
-    detail_path = sinks.table_path(out, 2, "Charge Detail")
-    unmatched_path = sinks.table_path(out, 10, "Unmatched Charges")
-    if not detail.isEmpty():
-        rows = sinks.write_table(sinks.with_headers(detail.orderBy("job", "container", "charge_code"),
-                                                    "charge_detail"), detail_path)
-        written.append((2, "Charge Detail", rows))
-        detail = sinks.from_headers(spark.read.parquet(detail_path), "charge_detail").select(*A.DETAIL_COLUMNS)
-    unmatched = A.unmatched_from(matched, lines.columns)
-    if not unmatched.isEmpty():
-        rows = sinks.write_table(sinks.with_headers(unmatched, "charge_lines"), unmatched_path)
-        written.append((10, "Unmatched Charges", rows))
-        unmatched = sinks.from_headers(spark.read.parquet(unmatched_path), "charge_lines").select(*lines.columns)
+
+    def write(df: DataFrame, position: int, name: str, kind: str, *order: str) -> DataFrame:
+        path = sinks.table_path(out, position, name)
+        if sinks.left_out(df, path):
+            return df
+        written.append((position, name, sinks.write_table(sinks.with_headers(df.orderBy(*order) if order else df, kind), path)))
+        return sinks.from_headers(spark.read.parquet(path), kind).select(*df.columns)
+
+    # File and row let the sort divide a job's rows between tasks.
+    detail = write(A.allocate_matched(matched), 2, "Charge Detail", "charge_detail", "job", "container", "charge_code", "source_file", "source_row")
+    unmatched = write(A.unmatched_from(matched, lines.columns), 10, "Unmatched Charges", "charge_lines")
+    held = A.shipment_containers(shipments).select("job", "containers")
+    positions = materialize(R.position_totals(matched, held, ["charge_code"]), f"{out}/_work/positions")
     matched.unpersist()
-    tables = [t for t in container_bundle_tables(detail, shipments, unmatched, include_detail=False)
-              if t.position != 10]
-    manifest = sinks.write_bundle(spark, tables, out, skip_empty=True, written=written)
+    totals = materialize(A.match_totals(lines, shipments), f"{out}/_work/totals")
+    manifest = sinks.write_bundle(spark, container_summary_tables(totals, positions, shipments), out, skip_empty=True, written=written)
     return manifest, detail, unmatched
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cargoledger import config
 from cargoledger.functions.columns import unique_names
+from cargoledger.session import table_exists
 
 _CONTEXT_HEADERS = {
     "consignor": "Consignor",
@@ -216,6 +217,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def left_out(df: DataFrame, path: str) -> bool:
+    """Is there nothing to write?  If an earlier run left rows at ``path``, the empty table then takes their place."""
+    if not df.isEmpty():
+        return False
+    if table_exists(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    return True
+
+
 def write_bundle(spark: SparkSession, tables: list[BundleTable], out_dir: str, fmt: str = "parquet",
                  skip_empty: bool = False, written: list[tuple[int, str, int]] | None = None) -> DataFrame:
     """Write the tables in position order and return (and store) the manifest.
@@ -229,7 +239,7 @@ def write_bundle(spark: SparkSession, tables: list[BundleTable], out_dir: str, f
         frame = t.frame
         if skip_empty:
             frame = frame.persist()
-            if frame.isEmpty():
+            if left_out(with_headers(frame, t.kind), table_path(out_dir, t.position, t.name)):
                 frame.unpersist()
                 continue
         rows = write_table(with_headers(frame, t.kind), table_path(out_dir, t.position, t.name), fmt)

@@ -90,9 +90,12 @@ def test_a_failed_read_keeps_the_stored_shipments(spark, sf0001, tmp_path):
     listing = tables.shipment_listing(spark, sf0001)
     table = tmp_path / "dimension"
     dimension.upsert_listing_batch(spark, listing, str(table))
-    stored = {p: p.read_bytes() for p in table.rglob("*.parquet")}
+    # An upsert reads what is stored from the snapshot, not the rows themselves.
+    stored = {p: p.read_bytes() for p in table.rglob("*.json") if not p.name.startswith(".")}
+    rows = set(table.rglob("*.parquet"))
+    assert stored and rows
     for p in stored:
         p.write_bytes(b"damaged for the test")
     with pytest.raises(Exception):
         dimension.upsert_listing_batch(spark, listing, str(table))
-    assert {p for p in table.rglob("*.parquet")} == set(stored)
+    assert set(table.rglob("*.parquet")) == rows

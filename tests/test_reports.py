@@ -7,11 +7,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from cargoledger.operators import container_report as R
 from cargoledger.operators import listing as L
 from cargoledger.plans import billing_report as BR
 from cargoledger.plans import dimension as D
 from cargoledger.plans import reports as RP
 from cargoledger.sources import sinks, tables
+from tests.helpers import diff, spark_rows
 
 
 def test_billing_bundle(spark, sf0001, tmp_path):
@@ -37,6 +39,30 @@ def test_container_bundle(spark, sf0001, tmp_path):
     assert "Allocated Local Amount" in detail.columns
 
 
+def test_container_tables_equal_those_made_from_the_detail(spark, sf0001, tmp_path):
+    out = str(tmp_path / "containers")
+    lines, shipments = tables.charge_lines(spark, sf0001), L.container_shipments(tables.container_listing(spark, sf0001))
+    _, detail, unmatched = RP.write_container_bundle(lines, shipments, out)
+    detail = detail.cache()
+    for position, name, kind, want in [
+        (1, "KPIs", "kpis", R.container_kpis(detail, shipments, unmatched)),
+        (3, "Container Matrix", "container_matrix", sinks.with_headers(R.container_matrix(detail), "container_matrix")),
+        (4, "Container Summary", "container_summary", R.container_summary(detail, shipments)),
+        (5, "Shipment Summary", "job_cost_summary", R.job_cost_summary(detail, shipments)),
+        (6, "Charge Code Summary", "charge_code_summary", R.charge_code_summary(detail)),
+        (8, "Lane Summary", "spend_summary", R.lane_summary(detail)),
+        (9, "Monthly Summary", "spend_summary", R.monthly_summary(detail)),
+    ]:
+        got = spark.read.parquet(sinks.table_path(out, position, name))
+        got = got if kind == "container_matrix" else sinks.from_headers(got, kind)
+        a, b = spark_rows(got.select(*[f"`{c}`" for c in want.columns])), spark_rows(want)
+        assert a == b, f"{name}: {diff(a, b)}"
+    # A second run without any line leaves no table of the first one standing.
+    manifest, *_ = RP.write_container_bundle(lines.where("false"), shipments, out)
+    assert [r["table_name"] for r in manifest.collect()] == ["KPIs"]
+    assert spark.read.parquet(sinks.table_path(out, 4, "Container Summary")).count() == 0
+
+
 def test_workbook_burst_refuses_large_groups(spark, sf0001, tmp_path):
     out = str(tmp_path / "books")
     result = RP.workbook_burst(spark, sf0001, out, max_rows=50).collect()
@@ -63,7 +89,7 @@ def test_dimension_upsert_matches_first_rows(spark, sf001, tmp_path):
     table_dir = str(tmp_path / "dimension")
     half = F.pmod(F.xxhash64(*listing.columns), F.lit(3))
     for part in (2, 0, 1, 0):
-        D.upsert_listing_batch(spark, listing.where(half == part), table_dir, buckets=8)
+        D.upsert_listing_batch(spark, listing.where(half == part), table_dir)
     got = sorted(map(tuple, D.read_dimension(spark, table_dir).collect()), key=str)
     want = sorted(map(tuple, L.first_shipments(listing).collect()), key=str)
     assert got == want
