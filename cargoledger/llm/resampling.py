@@ -1,9 +1,9 @@
 """Pick the documents that look most like good text, by importance resampling.
 
 Two generative models count hashed words and word pairs: one over all texts, one over
-labelled good ones.  The log ratio of a text's probabilities under the two is its
-importance weight.  Adding Gumbel noise and keeping the k largest values draws k texts
-without replacement in proportion to their weights.
+labelled good ones.  The log ratio of a text's probabilities under the two, per word, is how
+much it resembles good text; divided by a temperature, it is the log of its importance weight.  Adding
+Gumbel noise and keeping the k largest values draws k texts without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from cargoledger.sources.tables import read_table
 
 BUCKETS = 1 << 16
 SMOOTHING = 1.0
+#: A text that is likelier by this much per word (on a natural log scale) than another has e times its weight.  Whole-text
+#: ratios would differ by hundreds, and leave nothing to the draw.
+TEMPERATURE = 0.02
 
 
 def bucketed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +63,14 @@ def importance(docs: DataFrame, good: DataFrame) -> np.ndarray:
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """A text's log importance weight; null where it has no word."""
+    """A text's log importance weight: its log ratio per word over ``TEMPERATURE``; null where it has no word."""
     @F.arrow_udf("double")
     def weigh(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             out, blank = np.zeros(len(column)), np.ones(len(column), bool)
             for low, high, data, offsets in tx.pieces(column):
                 found, first = bucketed(data, offsets)
-                out[low:high] = tx.sums_by_text(ratios[found].sum(1), first)
+                out[low:high] = tx.sums_by_text(ratios[found].sum(1), first) / np.maximum(np.diff(first), 1) / TEMPERATURE
                 blank[low:high] = np.diff(first) == 0
             yield pa.array(out, mask=blank)
 
@@ -93,6 +96,17 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 1024) -> float:
     return low
 
 
+def draw(weights: DataFrame, share: float, seed: int = 1) -> DataFrame:
+    """(doc_id, log_weight, kept): a draw of ``share`` of the rows with a weight, without replacement."""
+    chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
+    stored = scratch_path(weights.sparkSession, "weights")
+    noise = -F.log(-F.log(chance))
+    weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("drawn_by")).write.parquet(stored)
+    noisy = weights.sparkSession.read.parquet(stored)
+    least = kth_largest(noisy, "drawn_by", round(noisy.where("drawn_by is not null").count() * share))
+    return noisy.select("doc_id", "log_weight", F.coalesce(F.col("drawn_by") >= least, F.lit(False)).alias("kept"))
+
+
 def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000, seed: int = 1) -> DataFrame:
     """(doc_id, log_weight, kept): the draw keeps the share of texts that is good among the labelled.
 
@@ -100,20 +114,14 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000, seed: i
     picked by a hash of the id.  Texts without a word are never drawn.  Equal rows share
     their noise and so their fate.  Without labels everything with a word is kept.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id is not null and good is not null").select("doc_id", "good").distinct()
     share = min(1.0, labelled / max(1, labels.count()))
     used = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     rate = used.agg(F.avg(F.col("good").cast("int"))).first()[0]
     ratios = importance(docs, used.where("good")) if rate else np.zeros(BUCKETS)
-    chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
-    noisy = docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"), (-F.log(-F.log(chance))).alias("noise"))
-    stored = scratch_path(spark, "weights")
-    noisy.withColumn("drawn_by", F.col("log_weight") + F.col("noise")).write.parquet(stored)
-    noisy = spark.read.parquet(stored)
-    texts = noisy.where("drawn_by is not null").count()
-    least = kth_largest(noisy, "drawn_by", round(texts * (1.0 if rate is None else rate)))
-    return noisy.select("doc_id", "log_weight", F.coalesce(F.col("drawn_by") >= least, F.lit(False)).alias("kept"))
+    weights = docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
+    return draw(weights, 1.0 if rate is None else rate, seed)
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The whole pipeline on a small made-up corpus with every kind of odd row."""
 
+import math
 import random
 
 import corpus_pipeline
 import numpy as np
 from cargoledger.llm.mixing import TARGETS, fit_rates, mix, rates
-from cargoledger.llm.resampling import kth_largest, resample
+from cargoledger.llm.resampling import draw, kth_largest, resample
 from cargoledger.llm.language_id import language, learn_languages
 from pyspark.sql import functions as F
 
@@ -115,6 +116,18 @@ def test_resampling_prefers_good_texts(spark):
     assert not got[900] and not got[901]
 
 
+def test_draws_follow_the_weights(spark):
+    # 4,000 rows each of weight 1 and 3, and 40 that are certain to be drawn; few of the others are.
+    rows = [(i, [0.0, math.log(3)][i % 2]) for i in range(8000)] + [(9000 + i, 30.0) for i in range(40)] + [(9999, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, log_weight double")
+    drawn = [{r.doc_id for r in draw(frame, 640 / 8040, seed).where("kept").collect()} for seed in (1, 2, 3)]
+    for kept in drawn:
+        assert len(kept) == 640 and {9000 + i for i in range(40)} <= kept
+    light, heavy = (sum(i < 9000 and i % 2 == k for kept in drawn for i in kept) for k in (0, 1))
+    assert 2.5 < heavy / light < 3.5
+    assert len(drawn[0] & drawn[1]) < 200
+
+
 def test_kth_largest(spark):
     rng = random.Random(8)
     values = [rng.choice([rng.gauss(0, 1e-3), rng.gauss(0, 1e6), 5.0]) for _ in range(700)]
