@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cargoledger.operators import container_report as R
@@ -13,6 +14,7 @@ from cargoledger.plans import billing_report as BR
 from cargoledger.plans import dimension as D
 from cargoledger.plans import reports as RP
 from cargoledger.sources import sinks, tables
+from cargoledger.sources import workbook as W
 from tests.helpers import diff, spark_rows
 
 
@@ -71,6 +73,25 @@ def test_workbook_burst_refuses_large_groups(spark, sf0001, tmp_path):
         assert (r["status"] == "too_large") == (r["rows"] > 50)
     written = [f for f in os.listdir(out) if f.endswith(".xlsx")]
     assert len(written) == sum(r["status"] == "written" for r in result)
+    # Each book holds its consignor's rows of the detail, in order.
+    want = defaultdict(list)
+    for r in spark.read.parquet(f"{out}/_work/detail").orderBy("job", "container", "charge_code").collect():
+        want[r.consignor].append((r.job, r.container, r.charge_code))
+    for name in written:
+        (_, header), *rows = W.read_sheet(open(os.path.join(out, name), "rb").read())
+        at = {h: i for i, h in header.items()}
+        consignor = rows[0][1].get(at["Consignor"])
+        assert [tuple(cells.get(at[h]) for h in ("Job", "Container", "Charge Code")) for _, cells in rows] == want.pop(consignor)
+    assert sorted(map(len, want.values())) == sorted(r["rows"] for r in result if r["status"] == "too_large")
+
+
+def test_workbooks_go_where_the_uri_says(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
+    for _ in range(2):  # the second run takes the place of the first
+        done = W.write_workbooks(rows, "k", f"file://{tmp_path}/books", ["v"], ["V"], ["v"]).collect()
+    assert {r["key"]: [c for _, c in W.read_sheet(open(r["path"], "rb").read())] for r in done} == {"a": [{0: "V"}, {0: "1"}, {0: "3"}], "b": [{0: "V"}, {0: "2"}]}
+    with pytest.raises(ValueError, match="can't write workbooks to unknown://"):
+        W.write_workbooks(rows, "k", "unknown://host/books", ["v"], ["V"], ["v"])
 
 
 def test_publish_replaces_whole_table(spark, tmp_path):
