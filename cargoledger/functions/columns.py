@@ -106,9 +106,9 @@ def per_container(total, n) -> Column:
     return F.bround(F.try_divide(_col(total).cast("decimal(38,10)"), _col(n)), 2).cast("decimal(38,2)")
 
 
-def percent(part, whole) -> Column:
-    """100 * part / whole, rounded half-even to 2 places from the exact quotient; a zero divisor gives NULL."""
-    scaled = F.abs(_col(part)).cast("decimal(30,2)") * F.lit(10000).cast("decimal(5,0)")
+def quotient(part, whole) -> Column:
+    """part / whole, rounded half-even to 2 places from the exact quotient; a zero divisor gives NULL."""
+    scaled = F.abs(_col(part)).cast("decimal(34,2)") * F.lit(100).cast("decimal(3,0)")
     divisor = F.nullif(F.abs(_col(whole)).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)"))
     rest = scaled % divisor
     down = ((scaled - rest) / divisor).cast("decimal(30,0)")
@@ -117,6 +117,11 @@ def percent(part, whole) -> Column:
     return (sign * (down + F.when(up, 1).otherwise(0)) / 100).cast("decimal(38,2)")
 
 
+def percent(part, whole) -> Column:
+    """100 * part / whole, rounded half-even to 2 places from the exact quotient; a zero divisor gives NULL."""
+    return quotient(_col(part).cast("decimal(30,2)") * F.lit(100).cast("decimal(3,0)"), whole)
+
+
 def unique_names(labels: list[str], taken: tuple[str, ...] = ()) -> list[str]:
     """A column name for each label, different from all others whatever their case.
 

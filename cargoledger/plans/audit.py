@@ -13,23 +13,36 @@ from cargoledger.sources import tables
 OUTCOMES = ("reported", "other_currency", "no_job", "job_spelling", "not_listed")
 
 
-def rate_outliers(lines: DataFrame) -> DataFrame:
-    """Lines whose exchange rate is over 10 % off the month's median for their currency.
+RATE_GROUP = ["currency", "month_start"]
+
+
+def rate_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month_start", F.trunc(F.col("tax_date").cast("date"), "month"))
+
+
+def median_rates(lines: DataFrame) -> DataFrame:
+    """The median exchange rate of each currency and month.
 
     Medians come from counts per distinct rate, so a currency that most lines use never
     gathers in one task.
     """
-    dated = lines.where("currency is not null and exchange_rate is not null and tax_date is not null")
-    dated = dated.withColumn("month_start", F.trunc(F.col("tax_date").cast("date"), "month"))
-    group = ["currency", "month_start"]
-    rates = dated.groupBy(*group, "exchange_rate").agg(F.count("*").alias("n"))
-    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("exchange_rate"))
-    rates = rates.withColumns({"upto": upto, "all": F.sum("n").over(Window.partitionBy(*group))})
+    dated = rate_month(lines.where("currency is not null and exchange_rate is not null and tax_date is not null"))
+    rates = dated.groupBy(*RATE_GROUP, "exchange_rate").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*RATE_GROUP).orderBy("exchange_rate"))
+    rates = rates.withColumns({"upto": upto, "all": F.sum("n").over(Window.partitionBy(*RATE_GROUP))})
     lower = F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("exchange_rate")))
     upper = F.min(F.when(2 * F.col("upto") > F.col("all"), F.col("exchange_rate")))
-    medians = rates.groupBy(*group).agg(((lower + upper) / 2).cast("decimal(19,7)").alias("median_rate"))
-    far = 10 * F.abs(F.col("exchange_rate") - F.col("median_rate")) > F.abs("median_rate")
-    return dated.join(medians, group).where(far).select(
+    return rates.groupBy(*RATE_GROUP).agg(((lower + upper) / 2).cast("decimal(19,7)").alias("median_rate"))
+
+
+def far_from_median() -> Column:
+    """Is the exchange rate over 10 % off the median?  NULL if one of them is missing."""
+    return 10 * F.abs(F.col("exchange_rate") - F.col("median_rate")) > F.abs("median_rate")
+
+
+def rate_outliers(lines: DataFrame) -> DataFrame:
+    """Lines whose exchange rate is over 10 % off the month's median for their currency."""
+    return rate_month(lines).join(median_rates(lines), RATE_GROUP).where(far_from_median()).select(
         "source_file", "source_row", "job", "description", "currency", "local_amount", "exchange_rate", "tax_date", "month_start", "median_rate")
 
 

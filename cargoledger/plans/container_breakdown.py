@@ -19,6 +19,7 @@ from cargoledger.operators import cost_cube
 from cargoledger.operators import graph as G
 from cargoledger.operators import container_report as R
 from cargoledger.operators import listing as L
+from cargoledger.operators import trips
 from cargoledger.session import scratch_path
 from cargoledger.sources import tables
 
@@ -203,6 +204,12 @@ def late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_invoices(breakdown_inputs(spark, data_dir).matched)
 
 
+def container_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of each container trip: jobs that shared a container at sea are added up."""
+    b = breakdown_inputs(spark, data_dir)
+    return trips.container_trips(b.shipments, R.position_totals(b.matched, b.job_containers))
+
+
 def container_cost_cube(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Container costs by every mix of consignor, lane, ETD month and charge code.
 
