@@ -60,8 +60,8 @@ def features(text: str, tokens: list[Span], about: str) -> np.ndarray:
     known = [("", ""), ("", ""), *(traits(text[a:b]) for a, b in tokens), ("", ""), ("", "")]
     rows = []
     for i in range(2, len(known) - 2):
-        (w2, l2), (w1, l1), (w, look), (n1, m1), (n2, _) = known[i - 2 : i + 3]
-        names = (f"w{w}", f"l{look}", f"p{w1}", f"q{l1}", f"r{w2}{w1}", f"n{n1}", f"m{m1}", f"o{n1}{n2}", f"a{about}{look}", f"b{l1}{look}", f"s{l2}", "1")
+        (w2, _), (w1, l1), (w, look), (n1, m1), (n2, _) = known[i - 2 : i + 3]
+        names = (f"w{w}", f"l{look}", f"p{w1}", f"q{l1}", f"r{w2}{w1}", f"n{n1}", f"m{m1}", f"o{n1}{n2}", f"a{about}{look}", f"b{l1}{look}", f"c{look[:1]}", "1")
         rows.append([zlib.crc32(x.encode("utf-8", "replace")) % TABLE for x in names])
     return np.array(rows, np.int32).reshape(-1, 12)
 

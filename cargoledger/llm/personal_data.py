@@ -3,9 +3,9 @@
 Four patterns find the usual forms.  A skip-chain conditional random field adds others:
 it tags the tokens near digits and @ signs, and besides neighbouring tokens it links
 equal or similar ones anywhere in the document.  Linked tokens share a potential that
-favours equal labels, so a number that its first mention gives away is also found where
-it stands bare.  Messages pass along the chains exactly and over the links loopily, in
-turns, until the labels of the whole document agree.
+favours equal labels, so a number that one mention gives away is also found where it
+stands bare.  Messages pass along the chains exactly and over the links loopily, in
+turns, until they no longer change.
 
 The field learns from a bounded sample of texts with made-up personal data, and harmless
 figures that look alike, put in; so it needs no labelled data and stores none.
@@ -14,9 +14,9 @@ figures that look alike, put in; so it needs no labelled data and stores none.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +38,6 @@ DIGIT = re.compile("[0-9]")
 #: Where the field looks: digits in a row, perhaps with signs between them, and @ signs.
 FIGURES = re.compile(r"[0-9](?:[0-9 ().:/-]{0,30}[0-9])?|@")
 SAMPLE = 150
-TURNS = 4
 
 Found = tuple[int, int, int]  # place in KINDS, start, end
 
@@ -95,7 +94,7 @@ def made_up(rng: random.Random) -> tuple[str, str, int]:
     if kind == 4:
         a, b, c = draw(3), draw(3), draw(4)
         lead = rng.choice(["", "phone ", "tel. ", "call "])
-        return lead, rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"00{draw(2)} {a} {b} {c}", f"+{draw(2)} {a} {b}{c}"]), 4
+        return lead, rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"00{draw(2)} {a} {b} {c}", f"00 {draw(2)} {a} {c}", f"+{draw(2)} {a} {b}{c}"]), 4
     return rng.choice(["", "version ", "page ", "$", "no. "]), rng.choice([
         draw(rng.randint(1, 7)), f"{draw(1)}.{draw(1)}", f"{draw(1)}.{draw(1)}.{draw(2)}", f"20{draw(2)}-0{draw(1)}-1{draw(1)}", f"{draw(2)}:{draw(2)}",
         f"{draw(2)},{draw(3)}", f"{draw(3)}-{draw(3)}", f"{draw(1)}/{draw(1)}/{draw(4)}", f"@{name}", f"{draw(4)}-{draw(4)}"]), 0
@@ -121,7 +120,7 @@ def train(texts: list[str], seed: int = 9) -> tuple[crf.Chain, np.ndarray]:
             chains.append((crf.features(near, part, ""), labels[-1]))
             tokens += part
         flat = np.concatenate(labels)
-        for one, other in links(near, tokens):
+        for one, other in (pair for group in mentions(near, tokens) for pair in itertools.pairwise(group)):
             agree[flat[one]] += flat[one] == flat[other]
             ends[[flat[one], flat[other]]] += 0.5
     model = crf.fit(chains, 5)
@@ -129,19 +128,75 @@ def train(texts: list[str], seed: int = 9) -> tuple[crf.Chain, np.ndarray]:
     return model, np.log(np.maximum(agree / ends, 0.05) / np.maximum(ends / ends.sum(), 0.05)).clip(0, 3)
 
 
-def links(text: str, tokens: list[crf.Span]) -> list[tuple[int, int]]:
-    """Each token with a digit or of an address, linked to the one before it that has the same text or digits."""
-    last: dict[str, int] = {}
-    found = []
+def mentions(text: str, tokens: list[crf.Span]) -> list[list[int]]:
+    """Tokens that say the same, where a text has several: digits, or a word that is part of an address.
+
+    Tokens of one or two digits count together with their neighbours, as in a number written in short blocks.
+    """
+    digits = ["".join(filter(str.isdigit, text[a:b])) for a, b in tokens]
+    same: dict[tuple[str, ...], list[int]] = {}
     for i, (a, b) in enumerate(tokens):
-        word = text[a:b]
-        if b - a >= 3 and DIGIT.search(word):
-            key = "".join(filter(str.isdigit, word))
-            if len(key) >= 3:
-                if key in last:
-                    found.append((last[key], i))
-                last[key] = i
-    return found
+        if len(digits[i]) >= 3:
+            key = (digits[i],)
+        elif digits[i]:
+            key = ("".join(digits[max(0, i - 1) : i]), digits[i], "".join(digits[i + 1 : i + 2]))
+        elif b - a >= 3 and (text[a - 1 : a] in ("@", ".") or text[b : b + 1] in ("@", ".") and text[b + 1 : b + 2].isalnum()):
+            key = (text[a:b].lower(),)
+        else:
+            continue
+        if sum(map(len, key)) >= 3:
+            same.setdefault(key, []).append(i)
+    return [x for x in same.values() if len(x) > 1]
+
+
+def chain_beliefs(model: crf.Chain, scores: np.ndarray) -> np.ndarray:
+    """Log chances of each token's labels in one chain."""
+    ahead, behind = model.messages(scores)
+    belief = ahead + behind + scores
+    return belief - crf.log_sum(belief, 1)[:, None]
+
+
+def settle(model: crf.Chain, scores: np.ndarray, bounds: np.ndarray, pairs: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Log chances of all tokens' labels, once messages along the chains and the linked ``pairs`` no longer change.
+
+    Chains lie between ``bounds``; ``pull`` is each pair's potential for either label shared.  Only chains that heard
+    something new are worked through again.  After 20 rounds the steps shrink, so that messages in a loop that would
+    swing for ever come to rest as well.
+    """
+    belief, heard = np.empty_like(scores), scores
+    told = np.zeros((2, len(pairs), scores.shape[1]))  # to the second token of each pair, to the first
+    chain = np.searchsorted(bounds, pairs, "right") - 1
+    stale, step = range(len(bounds) - 1), 1.0
+    for turn in itertools.count():
+        for k in stale:
+            low, high = bounds[k : k + 2]
+            belief[low:high] = chain_beliefs(model, heard[low:high])
+        cavity = belief[pairs.T] - told[::-1]
+        cavity = np.exp(cavity - cavity.max(-1, keepdims=True))
+        message = np.log(cavity.sum(-1, keepdims=True) + cavity * np.expm1(pull))
+        change = step * (message - message.max(-1, keepdims=True) - told)
+        moved = np.abs(change).max(-1) > 1e-3
+        if not moved.any():
+            return belief
+        told[moved] += change[moved]
+        heard = scores.copy()
+        np.add.at(heard, pairs[:, ::-1].T, told)
+        stale = np.unique(chain[:, ::-1].T[moved])
+        step *= 0.9 if turn >= 20 else 1.0
+
+
+def link(belief: np.ndarray, same: list[list[int]], agree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each mention paired with the one whose surroundings say most, and the potential of each pair.
+
+    What gives one mention away counts for the pair as a whole, so many bare mentions don't outvote it.
+    """
+    odds = (belief - belief[:, :1]).clip(0, 8)
+    pairs, pull = [], []
+    for group in same:
+        centre = group[int(odds[group].max(1).argmax())]
+        pairs += [(centre, i) for i in group if i != centre]
+        pull += [agree + odds[centre]] * (len(group) - 1)
+    return np.array(pairs, int).reshape(-1, 2), np.array(pull).reshape(-1, belief.shape[1])
 
 
 def more_data(text: str, known: list[Found], model: crf.Chain, agree: np.ndarray) -> list[Found]:
@@ -153,24 +208,9 @@ def more_data(text: str, known: list[Found], model: crf.Chain, agree: np.ndarray
     tokens = [t for part in parts for t in part]
     bounds = np.cumsum([0, *map(len, parts)])
     scores = model.scores(np.concatenate([crf.features(text, part, "") for part in parts]))
-    pairs = links(text, tokens)
-    told = np.zeros((2, len(pairs), scores.shape[1]))  # messages along each link, both ways
-    for _ in range(TURNS if pairs else 1):
-        heard = scores.copy()
-        for way, side in ((0, 1), (1, 0)):
-            for k, pair in enumerate(pairs):
-                heard[pair[side]] += told[way, k]
-        belief = np.empty_like(heard)
-        for low, high in zip(bounds, bounds[1:], strict=False):
-            ahead, behind = model.messages(heard[low:high])
-            belief[low:high] = ahead + behind + heard[low:high]
-        belief -= crf.log_sum(belief, 1)[:, None]
-        for way, side in ((0, 0), (1, 1)):
-            for k, pair in enumerate(pairs):
-                cavity = belief[pair[side]] - told[1 - way, k]
-                cavity = np.exp(cavity - cavity.max())
-                message = np.log(cavity.sum() + cavity * np.expm1(agree))
-                told[way, k] = message - message.max()
+    belief = np.concatenate([chain_beliefs(model, scores[a:b]) for a, b in itertools.pairwise(bounds)])
+    if same := mentions(text, tokens):
+        belief = settle(model, scores, bounds, *link(belief, same, agree))
     tags = np.where(belief.max(1) > np.log(0.8), belief.argmax(1), 0)
     found = []
     for low, high in zip(bounds, bounds[1:], strict=False):

@@ -1,7 +1,7 @@
 """Find passwords, keys and tokens in texts.
 
 Three patterns find secrets of known form.  A linear-chain conditional random field adds
-others: it tags the tokens near letters mixed with digits as begin, inside or outside of
+others: it tags the tokens in and near all long unbroken strings as begin, inside or outside of
 a secret, from their shape, the words around them and how much of the text is code-like,
 and Viterbi's algorithm picks the likeliest tags.
 
@@ -29,9 +29,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 NAMES = ("password", "passwd", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "learned")
-#: Letters and digits in one run of eight or more: where the field looks.
-MIXED = re.compile(r"(?<![\w+/-])(?=[\w+/-]{0,63}[0-9])[\w+/-]{8,}+")
-DIGIT = re.compile("[0-9]")
+LEAST = 12
+#: Where the field looks: every string without a space that is long enough to hold a secret.
+UNBROKEN = re.compile(rf"\S{{{LEAST},}}")
+WORD = re.compile(rf"\b[^\W\d_]{{{LEAST},}}\b")
 OUTSIDE, BEGIN, INSIDE = range(3)
 SAMPLE = 300
 
@@ -55,26 +56,23 @@ def about(text: str) -> str:
 def made_up(rng: random.Random) -> tuple[str, str, bool]:
     """(what stands before, string, is it a secret), all invented to train the field."""
     letters, digits = string.ascii_letters, string.digits
-    alphabet = rng.choice([letters + digits, letters + digits + "+/", string.ascii_uppercase + digits, string.ascii_lowercase + digits, letters + digits + "-_"])
+    alphabet = rng.choice([letters, letters + digits, letters + digits + "+/", string.ascii_uppercase + digits, string.ascii_lowercase + digits, letters + digits + "-_"])
     draw = lambda n, of=digits: "".join(rng.choices(of, k=n))
     if rng.random() < 0.55:
         value = draw(rng.randint(16, 44), alphabet)
         name = rng.choice(["auth", "key", "client_secret", "access_token", "pass", "credential", "private_key"])
         return rng.choice(["", "", f"{name}=", f'{name}: "', f"{name} = ", "Bearer ", "with key "]), value, True
+    part = lambda: "".join(rng.choices(["ta", "re", "on", "is", "el", "mu"], k=rng.randint(2, 4)))
     return "", rng.choice([
+        f"{part()}{part().title()}{part().title()}", f"{part()}_{part()}_{part()}", f"{part()}-{part()}", f"{part()}/{part()}/{part()}.html", f"{part()}.{part()}({part()})",
         f"{draw(4)}-{draw(2)}-{draw(2)}", f"+{draw(11)}", f"{draw(3)}.{draw(2)}.{draw(3)}.{draw(2)}", draw(rng.randint(1, 19)),
         f"report_{draw(4)}.pdf", f"ver-{draw(1)}-{draw(2)}-build", f"mail{draw(2)}@example.org", f"figure{draw(2)}", f"{draw(3)}-{draw(4)}",
         f"chapter-{draw(1)}-section-{draw(2)}", f"https://example.org/page/{draw(3)}", f"{draw(2)}:{draw(2)}:{draw(2)}", f"{draw(4)} {draw(4)} {draw(4)} {draw(4)}",
     ]), False
 
 
-def spots(text: str, known: list[Found]) -> list[crf.Span]:
-    mixed = [m.span() for m in MIXED.finditer(text)] if DIGIT.search(text) else []
-    return mixed + [(a, b) for a, _, b in known]
-
-
 def train(texts: list[str], seed: int = 5) -> crf.Chain:
-    """Fit the field on three insertions into each text."""
+    """Fit the field on three insertions into each text, and on some of its own long words, which are none."""
     rng, chains = random.Random(seed), []
     for text in texts or [""]:
         for _ in range(3):
@@ -88,12 +86,15 @@ def train(texts: list[str], seed: int = 5) -> crf.Chain:
             for tokens in crf.segments(near, [(low, high)]):
                 truth = {(low, high): BEGIN} if secret else {}
                 chains.append((crf.features(near, tokens, about(text)), crf.label_tokens(tokens, truth, lambda _: INSIDE)))
+        words = [m.span() for m in WORD.finditer(text) if text[m.start() + 1 : m.end()].islower()]
+        for tokens in crf.segments(text, rng.sample(words, min(2, len(words)))):
+            chains.append((crf.features(text, tokens, about(text)), crf.label_tokens(tokens, {})))
     return crf.fit(chains, 3)
 
 
 def more_secrets(text: str, known: list[Found], model: crf.Chain) -> list[Found]:
     """Secrets that the field tags, where no known one lies."""
-    places, found = spots(text, known), []
+    places, found = [m.span() for m in UNBROKEN.finditer(text)], []
     if not places:
         return []
     kind = about(text)
@@ -106,7 +107,7 @@ def more_secrets(text: str, known: list[Found], model: crf.Chain) -> list[Found]
                 run = []
             if tag == BEGIN or (tag == INSIDE and run):
                 run.append(span)
-    return [x for x in found if x[2] - x[0] >= 12 and not any(x[0] < b and a < x[2] for a, _, b in known)]
+    return [x for x in found if x[2] - x[0] >= LEAST and not any(x[0] < b and a < x[2] for a, _, b in known)]
 
 
 def written(found: list[Found]) -> str:

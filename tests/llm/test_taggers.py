@@ -75,6 +75,47 @@ def test_fields_find_unseen_forms_and_leave_prose_alone(prose):
     assert min(sum(x) / len(x) for x in right.values()) > 0.85
 
 
+def test_keys_of_letters_alone_are_found(prose):
+    model, rng = secret_scan.train(prose[:60]), random.Random(6)
+    found = 0
+    for text in prose[60:]:
+        key = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=24))
+        lead = text[:300] + rng.choice([" Bearer ", ' client_secret = "', " with key "])
+        found += (len(lead), 3, len(lead) + 24) in secret_scan.more_secrets(lead + key + " " + text[300:], [], model)
+    assert found >= 54  # of 60
+
+
+def test_one_telling_mention_gives_all_bare_ones_away(prose):
+    model = personal_data.train(prose[:60])
+    number, told = "00 44 555 0109", 0
+    for text in prose[60:]:
+        words = text.split()
+        bare = [" ".join(words[7 * i : 7 * i + 7]) + f" {number} " for i in range(10)]
+        whole = " ".join(words[70:]) + f" phone {number} " + "".join(bare)
+        want = {m.span() for m in re.finditer(number, whole)}
+        told += {(a, b) for k, a, b in personal_data.more_data(whole, [], *model) if k == 3} >= want
+    assert told >= 50  # of 60
+
+
+def test_settled_messages_equal_exact_chances():
+    import itertools
+
+    import numpy as np
+    rng = np.random.default_rng(8)
+    model, bounds = crf.Chain(np.zeros((1, 3)), rng.normal(size=(3, 3))), np.array([0, 2, 4, 6])
+    scores, pairs, pull = rng.normal(size=(6, 3)), np.array([[1, 2], [3, 5]]), rng.uniform(0, 2, (2, 3))
+    exact = np.zeros((6, 3))
+    for path in itertools.product(range(3), repeat=6):
+        worth = scores[range(6), path].sum() + sum(model.moves[path[i], path[i + 1]] for i in (0, 2, 4))
+        worth += sum(w[path[a]] for (a, b), w in zip(pairs, pull, strict=True) if path[a] == path[b])
+        exact[range(6), path] += np.exp(worth)
+    exact /= exact.sum(1, keepdims=True)
+    assert np.allclose(np.exp(personal_data.settle(model, scores, bounds, pairs, pull)), exact, atol=0.002)
+    loop = np.array([[0, 2], [2, 4], [4, 0], [1, 3], [3, 5]])
+    chances = np.exp(personal_data.settle(model, scores, bounds, loop, np.full((5, 3), 6.0)))
+    assert np.allclose(chances.sum(1), 1)
+
+
 def test_queries_on_odd_rows(spark, prose):
     docs = spark.createDataFrame([(t, i, "x") for i, t in enumerate(TEXTS)] + [(None, None, None)], "text string, doc_id long, spans string")
     rows = docs.select("doc_id", "text", secret_scan.secrets(F.col("text"), secret_scan.train(prose[:20])).alias("s"),
