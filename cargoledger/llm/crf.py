@@ -12,10 +12,12 @@ import re
 import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 TABLE = 1 << 14
+FEATURES = np.arange(1, 13, dtype=np.uint64) << np.uint64(32)
 TOKEN = re.compile(r"[\w+/-]+|[^\w\s]")
 CONTEXT_WORDS, CONTEXT_CHARS = 3, 80
 SHAPES = str.maketrans({c: k for cs, k in (("0123456789", "9"), ("abcdefghijklmnopqrstuvwxyz", "a"), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")) for c in cs})
@@ -48,22 +50,30 @@ def shape(token: str) -> str:
     return RUNS.sub(r"\1", token[:64].translate(SHAPES))
 
 
-def traits(token: str) -> tuple[str, str]:
-    """The word itself, if it is one, and its look: shape, length and kinds of character."""
+@lru_cache(1 << 14)
+def traits(token: str) -> tuple[int, int, int]:
+    """Hashes of the word itself, if it is one, and of its look (shape, length, kinds of character), and its number of runs."""
     look = shape(token)
     size = min(len(token).bit_length() * 2 + (len(token) & (len(token) - 1) > len(token) // 2), 14)
-    return (token.lower()[:16] if token.isalpha() or len(token) == 1 else look[:8]), f"{min(len(look), 9)}{''.join(sorted(set(look)))[:5]}{size}"
+    word, runs = token.lower()[:16] if token.isalpha() or len(token) == 1 else look[:8], min(len(look), 9)
+    return zlib.crc32(word.encode()), zlib.crc32(f"{runs}{''.join(sorted(set(look)))[:5]}{size}".encode()), runs
 
 
 def features(text: str, tokens: list[Span], about: str) -> np.ndarray:
     """Rows of hashed features: of the token, of its neighbours, and ``about`` the whole text."""
-    known = [("", ""), ("", ""), *(traits(text[a:b]) for a, b in tokens), ("", ""), ("", "")]
-    rows = []
-    for i in range(2, len(known) - 2):
-        (w2, _), (w1, l1), (w, look), (n1, m1), (n2, _) = known[i - 2 : i + 3]
-        names = (f"w{w}", f"l{look}", f"p{w1}", f"q{l1}", f"r{w2}{w1}", f"n{n1}", f"m{m1}", f"o{n1}{n2}", f"a{about}{look}", f"b{l1}{look}", f"c{look[:1]}", "1")
-        rows.append([zlib.crc32(x.encode("utf-8", "replace")) % TABLE for x in names])
-    return np.array(rows, np.int32).reshape(-1, 12)
+    # Long tokens seldom come twice, and would fill the cache.
+    around = [(0, 0, 0)] * 2
+    known = [*around, *((traits if b - a <= 64 else traits.__wrapped__)(text[a:b]) for a, b in tokens), *around]
+    word, look, runs = np.array(known, np.uint64).T
+    at = lambda x, shift: x[2 + shift : len(x) - 2 + shift]
+    none = np.zeros(len(tokens), np.uint64)
+    whole = none + np.uint64(zlib.crc32(about.encode()))
+    first = [at(word, 0), at(look, 0), at(word, -1), at(look, -1), at(word, -2), at(word, 1), at(look, 1), at(word, 1), whole, at(look, -1), at(runs, 0), none]
+    second = [none, none, none, none, at(word, -1), none, none, at(word, 2), at(look, 0), at(look, 0), none, none]
+    # Each feature is one value or a pair, mixed with its own number.
+    mixed = np.array(first) * np.uint64(0x9E3779B97F4A7C15) + np.array(second) * np.uint64(0xC2B2AE3D27D4EB4F) + FEATURES[:, None]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
+    return (mixed >> np.uint64(40)).astype(np.int32).T % TABLE
 
 
 def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -91,7 +101,12 @@ class Chain:
         return ahead, behind
 
     def best(self, scores: np.ndarray) -> np.ndarray:
-        """The likeliest labels of one chain, by Viterbi's algorithm."""
+        """The likeliest labels of one chain, by Viterbi's algorithm.
+
+        Another label changes at most two moves; if no token's score makes up for the best of these, all are outside.
+        """
+        if (scores[:, 1:] - scores[:, :1]).max() + 2 * max(0.0, self.moves.max() - self.moves[0, 0]) < 0:
+            return np.zeros(len(scores), int)
         came, reach = [], scores[0]
         for row in scores[1:]:
             ways = reach[:, None] + self.moves
