@@ -21,7 +21,7 @@ def pieces_of_work(rows: DataFrame, key: str, row_id: str, block: int | None = N
     compares two blocks with each other, ``first`` which of them the row is from."""
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows_of_key")).where("rows_of_key > 1")
     blocks = F.ceil(F.col("rows_of_key") / (block or BLOCK)).cast("int")
-    rows = rows.join(sizes, key).withColumn("blocks", blocks)
+    rows = rows.join(sizes.hint("merge"), key).withColumn("blocks", blocks)
     rows = rows.withColumn("own", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({

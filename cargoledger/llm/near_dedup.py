@@ -144,8 +144,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 good.append(100 * both >= percent * (len(known) + len(other) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    found = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    found = found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    found = pairs.hint("merge").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    found = found.hint("merge").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return found.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -160,6 +160,8 @@ def near_copies(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     component_id is the smallest doc_id among the texts that confirmed links join, kept
     marks that text.  Null and empty texts, and rows without an id, link with nothing and
     are kept.  Of rows that repeat an id and its text, all are returned and marked alike.
+
+    All joins are by sorting, as both sides grow with the texts.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     stored = scratch_path(spark, "near-copies")
@@ -175,27 +177,28 @@ def near_copies(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
 
     entries = classes.select(F.col("class").alias("doc"), F.explode(bucket_keys("signature")).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = keep(entries.join(shared, "key"), "buckets")
+    buckets = keep(entries.join(shared.hint("merge"), "key"), "buckets")
     company = buckets.groupBy("doc").agg(F.sum("n").alias("company"))
-    hubs = buckets.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", -F.col("doc"))).alias("hub"))
-    partners = buckets.join(hubs.select("key", (-F.col("hub")["col2"]).alias("hub")), "key").where("doc <> hub")
+    hubs = buckets.join(company.hint("merge"), "doc").groupBy("key").agg(F.max(F.struct("company", -F.col("doc"))).alias("hub"))
+    partners = buckets.join(hubs.select("key", (-F.col("hub")["col2"]).alias("hub")).hint("merge"), "key").where("doc <> hub")
     partners = partners.groupBy("doc", "hub").agg(F.count("*").alias("n"))
-    partners = partners.groupBy("doc").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("a"))
-    involved = texts.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    partners = keep(partners.groupBy("doc").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("a")), "partners")
+    involved = texts.join(buckets.select(F.col("doc").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
     involved = keep(involved.dropDuplicates(["doc_id"]), "texts")
 
     links = keep(confirm(partners.select("a", F.col("doc").alias("b")), involved, words, percent), "links")
     groups = components(links)
-    grouped = buckets.join(groups, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("root", "doc").alias("root"))
+    grouped = buckets.join(groups.hint("merge"), F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("root", "doc").alias("root"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    work = pieces_of_work(grouped.join(mixed, "key"), "key", "doc")
-    work = work.join(classes.select(F.col("class").alias("doc"), "signature"), "doc").join(involved.withColumnRenamed("doc_id", "doc"), "doc")
+    work = pieces_of_work(keep(grouped.join(mixed.hint("merge"), "key"), "mixed"), "key", "doc")
+    work = work.join(classes.select(F.col("class").alias("doc"), "signature").hint("merge"), "doc")
+    work = work.join(involved.withColumnRenamed("doc_id", "doc").hint("merge"), "doc")
     work = work.repartition("work").sortWithinPartitions("work")
     more = keep(work.mapInArrow(lambda x: whole_pieces(x, lambda rows, bounds: join_groups(rows, bounds, words, percent)), "a long, b long"), "more-links")
     groups = components(links.union(more))
 
-    members = sets.join(classes.drop("signature"), ["n_shingles", "set_hash"], "left")
-    members = members.join(groups, F.col("class") == F.col("node"), "left")
+    members = sets.join(classes.drop("signature").hint("merge"), ["n_shingles", "set_hash"], "left")
+    members = members.join(groups.hint("merge"), F.col("class") == F.col("node"), "left")
     found = F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.coalesce("root", "class"))
     members = members.select("doc_id", "n_shingles", F.coalesce(found, "doc_id").alias("component_id"))
     return members.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -51,6 +51,11 @@ def test_odd_rows(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string"), 2).collect() == []
 
 
+def test_tables_that_grow_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "a b c d" if i % 2 else f"text {i}") for i in range(20)], "doc_id long, text string")
+    assert "Broadcast" not in near_copies(docs, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)]
