@@ -2,8 +2,9 @@
 
 Money and lines add up from finer groups to coarser ones; distinct containers don't, as one can be in
 several groups.  So containers are numbered, and each group keeps the bits of its numbers, in
-bitmaps of 32,768.  Coarser groups join the bitmaps of finer ones, and no roll-up goes back to the container lists.
-Numbers follow consignor, lane and month, which keeps the containers of a fine group within few bitmaps.
+words of 64.  Coarser groups join the words of finer ones, and no roll-up goes back to the container lists.
+Numbers follow consignor, lane and month, which keeps the containers of a fine group within few words.  Most
+groups are fine ones with few containers, so what they store has to be small.
 
 A job is in one group by consignor, lane and month but in several by charge code.  It is counted once for each
 code, and once at its first code for groups that don't tell codes apart; both numbers add up.
@@ -40,7 +41,7 @@ def parent_of(name: str) -> str:
 
 
 def finest_cells(values: DataFrame, job_containers: DataFrame) -> DataFrame:
-    """Cells by all dimensions: one row of sums, with ``_bucket`` null, and one for each bitmap of containers."""
+    """Cells by all dimensions: one row of sums, with ``_bucket`` null, and one for each word of containers."""
     first = Window.partitionBy("job").orderBy("charge_code")  # a job has few codes
     values = values.withColumns({"month_start": C.month_start("etd"), "_jobs": F.lit(1), "_first": (F.row_number().over(first) == 1).cast("int")})
     sums = values.groupBy(*COLUMNS).agg(*[F.sum(c).alias(c) for c in _SUMS])
@@ -50,8 +51,8 @@ def finest_cells(values: DataFrame, job_containers: DataFrame) -> DataFrame:
     jobs = values.where("_first = 1").join(held, F.col("job") == F.col("_cjob")).select("job", "container", place.alias("place"))
     numbers = global_row_number(jobs.groupBy("container").agg(F.min("place").alias("place")), ["place", "container"], "number")
     numbered = jobs.drop("place").join(numbers.drop("place"), "container").select(F.col("job").alias("_cjob"), "number")
-    bits = values.join(numbered, F.col("job") == F.col("_cjob")).groupBy(*COLUMNS, F.bitmap_bucket_number("number").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("_bits"))
+    bits = values.join(numbered, F.col("job") == F.col("_cjob")).groupBy(*COLUMNS, F.shiftright("number", 6).alias("_bucket")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(number & 63 as int))")).alias("_bits"))
     return sums.unionByName(bits, allowMissingColumns=True)
 
 
@@ -63,7 +64,7 @@ def rolled_up(cells: DataFrame, targets: list[str]) -> DataFrame:
 
     by_parent = F.filter(F.array(*[F.when(F.col("dimensions") == parent_of(x), target(x)) for x in targets]), lambda x: x.isNotNull())
     rows = cells.select(F.explode(by_parent).alias("_to"), "_bucket", "_bits", *_SUMS).select("_to.*", "_bucket", "_bits", *_SUMS)
-    bits = rows.where("_bucket is not null").groupBy("dimensions", *COLUMNS, "_bucket").agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    bits = rows.where("_bucket is not null").groupBy("dimensions", *COLUMNS, "_bucket").agg(F.bit_or("_bits").alias("_bits"))
     sums = rows.where("_bucket is null").groupBy("dimensions", *COLUMNS).agg(*[F.sum(c).alias(c) for c in _SUMS])
     return bits.unionByName(sums, allowMissingColumns=True)
 
@@ -93,5 +94,5 @@ def container_cost_cube(values: DataFrame, job_containers: DataFrame) -> DataFra
         known |= (F.col("dimensions") == name) & filled
     groups = rows.where(known).groupBy("dimensions", *COLUMNS).agg(
         F.sum(F.when(F.col("dimensions").endswith("charge_code"), F.col("_jobs")).otherwise(F.col("_first"))).alias("shipments"),
-        F.sum(F.bitmap_count("_bits")).alias("containers"), F.sum("_rows").alias("charge_lines"), C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"))
+        F.sum(F.bit_count("_bits")).alias("containers"), F.sum("_rows").alias("charge_lines"), C.sum0("_ex").cast("decimal(38,2)").alias("total_ex_tax"))
     return groups.where("charge_lines > 0").withColumn("avg_per_container", C.per_container("total_ex_tax", "containers"))

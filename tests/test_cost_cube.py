@@ -30,3 +30,11 @@ def test_equals_groups_of_the_detail(spark, request, tmp_path, folder):
     assert len(rows) == len(got) and got == want
     alone = spark.read.parquet(str(tmp_path / "cube" / "set=lane+month"))
     assert alone.count() == sum(k[0] == "lane+month" for k in want)
+
+
+def test_groups_with_few_containers_take_little_room(spark):
+    values = spark.createDataFrame([("J1", "FRT", 2, Decimal(5), "A", "X", "Y", None)],
+                                   "job string, charge_code string, _rows long, _ex decimal(38,2), consignor string, origin string, destination string, etd timestamp_ntz")
+    held = spark.createDataFrame([("J1", [("C1",), ("C2",)])], "job string, containers array<struct<container: string>>")
+    words = cost_cube.finest_cells(values, held).where("_bucket is not null").collect()
+    assert [r["_bits"].bit_count() for r in words] == [2] and words[0]["_bits"] < 2**64
