@@ -139,6 +139,12 @@ def test_diagnostics(case):
     assert [tuple(r) for r in A.jobs_without_containers(lines, shipments).collect()] == [("S0000002", 1)]
 
 
+def test_matrix_sums_before_it_is_wide(case):
+    _, _, detail, _ = case
+    plan = R.container_matrix(detail, [f"CODE{i}" for i in range(40)])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_sum") < 10
+
+
 def test_matrix_and_runs(case):
     _, _, detail, _ = case
     matrix = {(r["job"], r["container"]): r for r in R.container_matrix(detail).collect()}
