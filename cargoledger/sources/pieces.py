@@ -87,11 +87,12 @@ class PieceStore:
             buckets = {r[0] for r in keys.select(F.pmod(F.xxhash64(key), F.lit(finest)).cast("int")).distinct().collect()}
         return self._read(pieces, schema, buckets).join(keys.distinct(), key, "left_semi").select(*schema.names)
 
-    def add(self, name: str, rows: DataFrame, key: str | None = None, about: int = 0, level: int = 0) -> DataFrame:
+    def add(self, name: str, rows: DataFrame, key: str | None = None, about: int = 0, level: int = 0, even: bool = False) -> DataFrame:
         """Write ``rows`` as a new piece and return them as stored.
 
         With a ``key`` and ``about`` how many rows there are, the piece is divided into buckets of ``BUCKET_ROWS``.
         The sizes of the files follow the data: a bucket with a very common key has several.
+        Rows that are ``even`` among tasks already are written where they are, without a shuffle.
         """
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         buckets = 1
@@ -100,20 +101,20 @@ class PieceStore:
         if buckets > 1:
             rows.withColumn(_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
         else:
-            rows.hint("rebalance").write.parquet(path)
+            (rows if even else rows.hint("rebalance")).write.parquet(path)
         piece = Piece(name, path, level, self._read([Piece(name, path, level, 0, buckets)], rows.schema).count(), buckets)
         if piece.rows:
             self.pieces.append(piece)
         return self._read([piece], rows.schema)
 
-    def fold(self, name: str, schema: T.StructType, kept: Callable[[DataFrame], DataFrame], key: str | None = None) -> None:
+    def fold(self, name: str, schema: T.StructType, kept: Callable[[DataFrame], DataFrame], key: str | None = None, even: bool = False) -> None:
         """Fold pieces of a level that has ``FAN`` of them into one that holds what ``kept`` leaves of their rows."""
         level = 0
         while any(p.table == name and p.level >= level for p in self.pieces):
             full = [p for p in self.pieces if p.table == name and p.level == level]
             if len(full) >= FAN:
                 self.pieces = [p for p in self.pieces if p not in full]
-                self.add(name, kept(self._read(full, schema)), key, sum(p.rows for p in full), level + 1)
+                self.add(name, kept(self._read(full, schema)), key, sum(p.rows for p in full), level + 1, even)
             level += 1
 
     def commit(self, step: int) -> None:

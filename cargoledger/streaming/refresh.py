@@ -66,14 +66,14 @@ def refresh(spark: SparkSession, root: str, step: int, lines: DataFrame, listing
     first = L.keep_first(store.table("listing", listed), "job")
     matched = A.match_lines(new.union(again), first).persist()
     detail = A.allocate_matched(matched).withColumn(_STEP, F.lit(step).cast("long"))
-    store.add("detail", detail)
+    store.add("detail", detail, even=True)  # the join has spread the lines; their shares take many times the room
     store.add("waiting", A.unmatched_from(matched, lines.columns))
     matched.unpersist()
 
     store.fold("listing", listed, lambda rows: L.keep_first(rows, "job"), "job")
     store.fold("replaced", REPLACED, lambda rows: rows.groupBy("job").agg(F.max("since").alias("since")))
     store.fold("lines", stored_line, lambda rows: rows, _KEY)
-    store.fold("detail", detail.schema, lambda rows: _still_valid(rows, store.table("replaced", REPLACED)))
+    store.fold("detail", detail.schema, lambda rows: _still_valid(rows, store.table("replaced", REPLACED)), even=True)
     store.fold("waiting", lines.schema, lambda rows: still_waiting(rows, first))
     store.commit(step)
 

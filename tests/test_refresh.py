@@ -43,3 +43,9 @@ def test_any_order_replay_and_failure(spark, sf0001, tmp_path, monkeypatch):
     assert have == want, diff(have, want)
     store = pieces.PieceStore(spark, root)
     assert {p.level for p in store.pieces if p.table == "lines"} == {0, 1} and max(p.buckets for p in store.pieces) > 1
+
+
+def test_even_rows_are_stored_without_a_shuffle(spark, tmp_path):
+    store = pieces.PieceStore(spark, str(tmp_path / "store"))
+    store.add("detail", spark.range(30, numPartitions=3), even=True)
+    assert len(list((tmp_path / "store" / "detail").glob("*/part-*.parquet"))) == 3
