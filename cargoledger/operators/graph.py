@@ -7,7 +7,8 @@ label of the job it names (pointer jumping), which shortens chains quickly.
 Rounds repeat until no label changes, however many that takes; the only thing
 the driver reads per round is one count.  Each round's labels are checkpointed
 to the shared checkpoint folder, so lineage stays short and a lost executor costs
-one round, not the whole run.
+one round, not the whole run.  Labels grow with the jobs, so they are joined by
+sorting and never broadcast.
 """
 
 from __future__ import annotations
@@ -31,23 +32,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = edges.select("job").distinct().withColumn("label", F.col("job")).checkpoint(eager=True)
     while True:
-        by_container = edges.join(labels, "job").groupBy("container").agg(F.min("label").alias("clabel"))
+        by_container = edges.join(labels.hint("merge"), "job").groupBy("container").agg(F.min("label").alias("clabel"))
         # A container can link very many jobs and a label can name a huge component,
         # so these two joins split hot keys instead of sending them to one task.
         by_job = (
-            split_hot_join(edges, F.col("container"), by_container.withColumnRenamed("container", "_c"), "_c")
+            split_hot_join(edges, F.col("container"), by_container.withColumnRenamed("container", "_c"), "_c", sort_merge=True)
             .groupBy("job")
             .agg(F.min("clabel").alias("nlabel"))
         )
-        stepped = labels.join(by_job, "job", "left").select(
+        stepped = labels.join(by_job.hint("merge"), "job", "left").select(
             "job", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
         )
         # Pointer jumping: adopt the label of the job my label names, if smaller.
         hop = stepped.select(F.col("job").alias("_target"), F.col("label").alias("_hop"))
-        jumped = split_hot_join(stepped, F.col("label"), hop, "_target").select(
+        jumped = split_hot_join(stepped, F.col("label"), hop, "_target", sort_merge=True).select(
             "job", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
-        changed = jumped.alias("n").join(labels.alias("o"), "job").where(F.col("n.label") != F.col("o.label")).count()
+        changed = jumped.alias("n").join(labels.alias("o").hint("merge"), "job").where(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
         if changed == 0:
             return labels
@@ -57,4 +58,4 @@ def shared_container_groups(table: DataFrame) -> DataFrame:
     """Per job with a real container: its group (smallest job linked to it) and the group size."""
     labels = connected_components(container_links(table))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("job", F.col("label").alias("group_id"), "group_size")
+    return labels.join(sizes.hint("merge"), "label").select("job", F.col("label").alias("group_id"), "group_size")

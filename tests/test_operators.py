@@ -73,6 +73,11 @@ def test_connected_components_match_union_find(spark):
     assert got == brute_force_components(edges)
 
 
+def test_groups_are_not_broadcast(spark):
+    table = spark.createDataFrame([("J1", "C1"), ("J2", "C1"), ("J3", "C2")], "job string, container string")
+    assert "Broadcast" not in G.shared_container_groups(table)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_charge_code_model_held_out(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "charge_lines.parquet"))
     held = (F.col("source_row") % 10) == 0
