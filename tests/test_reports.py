@@ -159,3 +159,15 @@ def test_adhoc_report(spark, sf0001, tmp_path):
     nothing = str(tmp_path / "nothing")
     assert RP.adhoc_report_export(spark, sf0001, nothing, {"suppliers": ["no such supplier"]}).count() == 0
     assert [r["rows"] for r in spark.read.parquet(f"{nothing}/_manifest").orderBy("position").collect()] == [0, 0, 0, 0, 5]
+
+
+def test_view_tables_are_moved_where_nothing_stands(spark, sf0001, tmp_path):
+    out = str(tmp_path / "views")
+    first = sorted(RP.saved_view_reports(spark, sf0001, out).collect())
+    # Written once: no view's part is left where all views' rows were stored together.
+    stages = os.listdir(f"{out}/_work")
+    assert len(stages) == 1 and not [f for _, folders, _ in os.walk(f"{out}/_work/{stages[0]}") for f in folders if f.startswith("view_id=")]
+    # The second run takes the place of the first.
+    assert sorted(RP.saved_view_reports(spark, sf0001, out).collect()) == first
+    for view, position, name, rows in first[:5]:
+        assert spark.read.parquet(sinks.table_path(f"{out}/view_id={view}", position, name)).count() == rows
