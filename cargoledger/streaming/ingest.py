@@ -38,15 +38,22 @@ def start_export_ingest(
     max_files_per_trigger: int | None = None,
     source_name=None,
     available_now: bool = False,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream.
 
+    A batch takes up to ``max_files_per_trigger`` files, or files of about ``max_bytes_per_trigger``
+    bytes together.  Each batch costs a few seconds whatever it holds, so a backlog of many small files is
+    taken in sooner with a limit on bytes.
+
     ``source_name`` maps the file's path column to the stored ``source_file``
     (default: the path itself).  ``available_now`` processes what has landed and stops.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = reader.load(landing_dir).select(
         (source_name(F.col("path")) if source_name else F.col("path")).alias("path"),
         F.col("modificationTime").alias("modified_at"),
