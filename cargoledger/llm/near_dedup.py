@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, LongType
 from cargoledger.llm import text as tx
 from cargoledger.llm.blocks import pieces_of_work, sides, whole_pieces
 from cargoledger.llm.components import components
-from cargoledger.session import scratch_path
+from cargoledger.session import scratch_path, small_batches
 from cargoledger.sources.tables import read_table
 
 CHUNKS, SYMBOLS = 8, 6
@@ -167,7 +167,8 @@ def near_copies(docs: DataFrame, words: int, percent: int = 80) -> DataFrame:
     stored = scratch_path(spark, "near-copies")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{stored}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{stored}/{name}")
         return spark.read.parquet(f"{stored}/{name}")
 
     sets = keep(texts.mapInArrow(lambda x: describe(x, words), "doc_id long, n_shingles long, set_hash binary, signature binary"), "sets")

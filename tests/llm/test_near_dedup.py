@@ -3,6 +3,7 @@
 import random
 import re
 
+from cargoledger.llm import near_dedup
 from cargoledger.llm.components import components
 from cargoledger.llm.near_dedup import near_copies
 
@@ -66,3 +67,18 @@ def test_components(spark):
     alone = {a for a, b in edges if a == b} - {x for a, b in edges if a != b for x in (a, b)}
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {k: v for k, v in root.items() if k not in alone}
+
+
+def test_tasks_hold_few_texts_at_a_time(spark, monkeypatch):
+    describe = near_dedup.describe
+
+    def watched(batches, words):
+        for batch in batches:
+            assert batch.num_rows <= 1_000
+            yield from describe(iter([batch]), words)
+
+    monkeypatch.setattr(near_dedup, "describe", watched)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.range(0, 2_500, 1, 1).selectExpr("id as doc_id", "concat('text number ', id) as text")
+    assert near_copies(docs, words=2).where("kept").count() == 2_500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
